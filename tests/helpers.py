@@ -31,6 +31,12 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], (list, tuple)) or hasattr(v.get("key"), "tolist"):
+            v = dict(zip(list(v["key"]), list(v["value"])))
+        return tuple(sorted(v.items()))
+    if isinstance(v, list) and v and isinstance(v[0], tuple) and len(v[0]) == 2:
+        return tuple(sorted(v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
