@@ -24,3 +24,37 @@ def replace_table(spark: SparkSession, df: DataFrame, *name: str, partition_by:
     path = work_path(spark, "tables", *name)
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def input_signature(folder: str, names: list[str], *params: object) -> str:
+    """A short key for cached results: the input folder, its files' sizes and times, and ``params``.
+
+    For folders that are not on a local file system only the path and ``params`` are used.
+    """
+    import hashlib
+    import os
+
+    parts = [os.path.abspath(folder) if "://" not in folder else folder]
+    for name in names:
+        path = os.path.join(folder, f"{name}.parquet")
+        try:
+            st = os.stat(path)
+            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+        except OSError:
+            parts.append(name)
+    parts += [repr(p) for p in params]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def cached_table(spark: SparkSession, build, *name: str, refresh: bool = False) -> DataFrame:
+    """The table stored under ``name`` in the shared folder, built and written first if absent."""
+    from pyspark.errors import AnalysisException
+
+    path = work_path(spark, "cache", *name)
+    if not refresh:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            pass
+    write_table(build(), path)
+    return spark.read.parquet(path)
