@@ -137,6 +137,10 @@ def random_forest(
         subsamplingRate=1.0,
         maxBins=max_bins,
         seed=seed,
+        # Caching each row's current node and grouping more nodes per pass halve the
+        # number and cost of passes over the data for deep trees.
+        cacheNodeIds=True,
+        maxMemoryInMB=1024,
     )
 
 
