@@ -306,3 +306,76 @@ def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "tables", "scores")
     scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model").parquet(path)
     return spark.read.parquet(path).where(F.col("model").isin(*models)).select("patient_id", "model", "prediction", "probability")
+
+
+# --- reference SQL (DuckDB) for the split and the learned preprocessing ----------------------------
+
+def _split_sql() -> str:
+    from cohortlab.plans.cohort import _FEATURE_SELECT, _feature_matrix_ctes
+
+    return f"""
+{_feature_matrix_ctes(None)},
+fm AS ({_FEATURE_SELECT}),
+mr AS (SELECT * FROM fm WHERE progression_speed_latent IN (0, 1) AND (koen IN ('M', 'K') OR koen IS NULL)),
+u AS (SELECT mr.*, (('0x' || substr(md5('42:split:' || patient_id), 1, 13))::UBIGINT::DOUBLE + 0.5)
+                   / 4503599627370496.0 AS u FROM mr),
+sizes AS (SELECT progression_speed_latent AS c, count(*) AS n_c, count(*) // 5 AS fl, count(*) % 5 AS rem
+          FROM u GROUP BY ALL),
+extra AS (SELECT (sum(n_c) + 4) // 5 - sum(fl) AS k FROM sizes),
+q AS (SELECT c, fl + CASE WHEN row_number() OVER (ORDER BY rem DESC, c) <= (SELECT k FROM extra) THEN 1 ELSE 0 END
+             AS quota FROM sizes),
+r AS (SELECT u.*, row_number() OVER (PARTITION BY progression_speed_latent ORDER BY u, patient_id) AS rk FROM u),
+sp AS (SELECT r.*, CASE WHEN rk <= quota THEN 'test' ELSE 'train' END AS split
+       FROM r JOIN q ON r.progression_speed_latent = q.c)"""
+
+
+_NUM_LIST = ", ".join(NUMERIC)
+STRATIFIED_SPLIT_SQL = f"WITH {_split_sql()}\nSELECT patient_id, progression_speed_latent, split FROM sp"
+
+_IMPUTED = f"""{_split_sql()},
+med AS (SELECT {", ".join(f"median({c}) AS {c}" for c in NUMERIC)} FROM sp WHERE split = 'train'),
+imp AS (SELECT sp.patient_id, sp.split, sp.koen,
+               {", ".join(f"coalesce(sp.{c}::DOUBLE, med.{c}) AS {c}" for c in NUMERIC)} FROM sp, med)"""
+
+IMPUTE_MEDIAN_SQL = f"WITH {_IMPUTED}\nSELECT patient_id, split, {_NUM_LIST} FROM imp"
+
+_SCALED = f"""{_IMPUTED},
+st AS (SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in NUMERIC)} FROM imp WHERE split = 'train'),
+sc AS (SELECT imp.patient_id, imp.split, imp.koen,
+              {", ".join(f"(imp.{c} - m_{c}) / CASE WHEN s_{c} = 0 THEN 1 ELSE s_{c} END AS {c}" for c in NUMERIC)}
+       FROM imp, st)"""
+
+STANDARDIZE_SQL = f"WITH {_SCALED}\nSELECT patient_id, split, {_NUM_LIST} FROM sc"
+
+_FILLED = f"""{_split_sql()},
+mode AS (SELECT koen FROM sp WHERE split = 'train' AND koen IS NOT NULL GROUP BY koen ORDER BY count(*) DESC, koen LIMIT 1),
+filled AS (SELECT sp.patient_id, sp.split, coalesce(sp.koen, (SELECT koen FROM mode)) AS koen FROM sp)"""
+
+IMPUTE_MODE_SQL = f"WITH {_FILLED}\nSELECT patient_id, split, koen FROM filled"
+
+_LEVELS = """levels AS (SELECT koen AS level, row_number() OVER (ORDER BY koen) - 1 AS i
+           FROM (SELECT DISTINCT koen FROM filled WHERE split = 'train'))"""
+
+ONE_HOT_SQL = f"""WITH {_FILLED},
+{_LEVELS}
+SELECT f.patient_id, f.split, 'koen_' || l.level AS feature, (f.koen = l.level)::DOUBLE AS value
+FROM filled f, levels l WHERE l.i > 0
+"""
+
+_DESIGN = f"""{_SCALED},
+filled AS (SELECT patient_id, split, coalesce(koen, (SELECT koen FROM sp WHERE split = 'train' AND koen IS NOT NULL
+           GROUP BY koen ORDER BY count(*) DESC, koen LIMIT 1)) AS koen FROM sc),
+{_LEVELS},
+design AS (
+  {" UNION ALL ".join(f"SELECT patient_id, split, '{c}' AS feature, {i} AS position, {c} AS value FROM sc"
+                      for i, c in enumerate(NUMERIC))}
+  UNION ALL SELECT f.patient_id, f.split, 'koen_' || l.level, {len(NUMERIC) - 1} + l.i, (f.koen = l.level)::DOUBLE
+  FROM filled f, levels l WHERE l.i > 0)"""
+
+DESIGN_TABLE_SQL = f"WITH {_DESIGN}\nSELECT patient_id, split, feature, position::INTEGER AS position, value FROM design"
+
+PREPROCESS_SQL = f"""WITH {_DESIGN}
+SELECT d.patient_id, d.split, list(d.value ORDER BY d.position) AS features,
+       any_value(s.progression_speed_latent)::DOUBLE AS label
+FROM design d JOIN sp s ON d.patient_id = s.patient_id GROUP BY d.patient_id, d.split
+"""

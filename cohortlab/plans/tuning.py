@@ -70,6 +70,22 @@ def labelled_source(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_rows(read_table(spark, folder, TABLE))
 
 
+# Feature columns of the wide table in stored order (reference SQL of labelled_source).
+TUMOUR_FEATURES = [
+    f"{kind}{m}{suffix}"
+    for kind, suffix in (("mean_", ""), ("", "_error"), ("worst_", ""))
+    for m in (
+        "nucleus_width", "chromatin_texture", "outline_length", "cell_area", "edge_smoothness",
+        "density_index", "indentation_depth", "indented_points", "shape_symmetry", "border_complexity",
+    )
+]
+
+LABELLED_SOURCE_SQL = (
+    "SELECT sample_id, [" + ", ".join(f"{c}::DOUBLE" for c in TUMOUR_FEATURES) + "] AS features, "
+    "target::DOUBLE AS label FROM tumour_samples"
+)
+
+
 def split_table(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table's rows with ``split`` (75/25, seed 42) and training ``fold``, written once."""
 
@@ -110,12 +126,12 @@ def scaler(features: list[str]) -> CohortPreprocessor:
     return CohortPreprocessor(numericCols=features, categoricalCols=[], outputCol="scaled")
 
 
-def forest_candidates(template, n_features: int) -> list[tuple[dict, dict]]:
+def forest_candidates(template, n_features: int, depths=DEPTHS, min_splits=MIN_SPLITS, trees_grid=TREES) -> list:
     """(grid values, param map of ``template``) of every forest candidate, in grid order."""
     out = []
-    for depth in DEPTHS:
-        for m in MIN_SPLITS:
-            for trees in TREES:
+    for depth in depths:
+        for m in min_splits:
+            for trees in trees_grid:
                 est = random_forest(n_features, trees, depth, m, SEED, features="raw_features")
                 params = {
                     template.getParam(p.name): est.getOrDefault(p)
@@ -147,16 +163,28 @@ def _rank(scores: list[float]) -> list[int]:
     return ranks
 
 
-def run_search(spark: SparkSession, folder: str, parallelism: int = 8) -> str:
+def search_path(spark: SparkSession, folder: str, grids: tuple) -> str:
+    return work_path(spark, "tuning", input_signature(folder, [TABLE], SEARCH_VERSION, TEST_SIZE, SEED, FOLDS, *grids))
+
+
+def run_search(
+    spark: SparkSession,
+    folder: str,
+    parallelism: int = 8,
+    depths=DEPTHS,
+    min_splits=MIN_SPLITS,
+    trees_grid=TREES,
+    c_grid=C_GRID,
+) -> str:
     """Run both grid searches, refit and save the winners; returns the result folder."""
-    out = work_path(spark, "tuning", input_signature(folder, [TABLE], SEARCH_VERSION, TEST_SIZE, SEED, FOLDS, DEPTHS, MIN_SPLITS, TREES, C_GRID))
+    out = search_path(spark, folder, (depths, min_splits, trees_grid, c_grid))
     split = _design(split_table(spark, folder))
     features = feature_columns(read_table(spark, folder, TABLE))
     train = split.where(F.col("split") == "train").persist()
     test = split.where(F.col("split") == "test")
 
     rf = random_forest(len(features), features="raw_features")
-    cands = forest_candidates(rf, len(features))
+    cands = forest_candidates(rf, len(features), depths, min_splits, trees_grid)
     rf_scores, rf_best = _cv(rf, [p for _, p in cands], train, parallelism)
     rf_ranks = _rank(rf_scores)
     forest_rows = [
@@ -173,11 +201,11 @@ def run_search(spark: SparkSession, folder: str, parallelism: int = 8) -> str:
     for stage in [pre, *bias_stages]:
         scaled_train = stage.transform(scaled_train)
     lr = PenalisedBiasLogisticRegression(featuresCol="scaled_bias", labelCol="label")
-    lr_maps = [{lr.C: c} for c in C_GRID]
+    lr_maps = [{lr.C: c} for c in c_grid]
     lr_scores, lr_best = _cv(lr, lr_maps, scaled_train, parallelism)
     lr_ranks = _rank(lr_scores)
     spark.createDataFrame(
-        list(zip(C_GRID, lr_scores, lr_ranks)), "C double, mean_accuracy double, rank int"
+        list(zip(c_grid, lr_scores, lr_ranks)), "C double, mean_accuracy double, rank int"
     ).write.mode("overwrite").parquet(f"{out}/logistic_cv")
 
     forest_model = PipelineModel(stages=[rf_best])
@@ -186,7 +214,7 @@ def run_search(spark: SparkSession, folder: str, parallelism: int = 8) -> str:
     logistic_model.write().overwrite().save(f"{out}/models/{LOGISTIC_RUN}")
 
     best_rf = cands[rf_ranks.index(1)][0]
-    best_c = C_GRID[lr_ranks.index(1)]
+    best_c = c_grid[lr_ranks.index(1)]
     rows = []
     for name, model, params, cv_score in (
         (FOREST_RUN, forest_model, {k: "None" if v is None else str(v) for k, v in best_rf.items()}, max(rf_scores)),
@@ -203,7 +231,7 @@ def run_search(spark: SparkSession, folder: str, parallelism: int = 8) -> str:
 
 def search_results(spark: SparkSession, folder: str, refresh: bool = False) -> str:
     """The folder of this input's search, running the search first if it is absent."""
-    out = work_path(spark, "tuning", input_signature(folder, [TABLE], SEARCH_VERSION, TEST_SIZE, SEED, FOLDS, DEPTHS, MIN_SPLITS, TREES, C_GRID))
+    out = search_path(spark, folder, (DEPTHS, MIN_SPLITS, TREES, C_GRID))
     if not refresh:
         try:
             spark.read.parquet(f"{out}/best").limit(1).collect()

@@ -37,6 +37,10 @@ def _norm(v):
         return tuple(sorted(v.items()))
     if isinstance(v, list) and v and isinstance(v[0], tuple) and len(v[0]) == 2:
         return tuple(sorted(v))
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)) and all(isinstance(x, (int, float)) or x is None for x in v):
+        return FloatList(float(x) if x is not None else None for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -51,6 +55,16 @@ def _norm(v):
     return v
 
 
+class FloatList(tuple):
+    """A list of numbers, compared element by element with a tolerance."""
+
+
+def _close(a, b, rel, abs_tol):
+    if a is None or b is None:
+        return a is None and b is None
+    return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+
+
 def _sort_key(row):
     out = []
     for v in row:
@@ -58,6 +72,8 @@ def _sort_key(row):
             out.append((0, ""))
         elif isinstance(v, float):
             out.append((1, f"{round(v, 6):.6f}"))
+        elif isinstance(v, FloatList):
+            out.append((1, ",".join(f"{round(x, 4):.4f}" if x is not None else "-" for x in v)))
         else:
             out.append((1, str(v)))
     return out
@@ -80,7 +96,9 @@ def assert_same_rows(actual, expected, ordered: bool = False, rel: float = 1e-9,
     for i, (ra, re_) in enumerate(zip(a, e)):
         assert len(ra) == len(re_), f"column counts differ at row {i}"
         for va, ve in zip(ra, re_):
-            if isinstance(va, float) or isinstance(ve, float):
+            if isinstance(va, FloatList) or isinstance(ve, FloatList):
+                assert len(va) == len(ve) and all(_close(x, y, rel, abs_tol) for x, y in zip(va, ve)), f"row {i}"
+            elif isinstance(va, float) or isinstance(ve, float):
                 if va is None or ve is None:
                     assert va is None and ve is None, f"row {i}: {ra} vs {re_}"
                 else:
