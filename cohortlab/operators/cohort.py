@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.expressions import clean_double, elapsed_days
 from cohortlab.operators.aggregates import SLOPE_PARTS, guarded_slope, slope_parts
-from cohortlab.operators.joins import join_to_subjects
+from cohortlab.operators.joins import hot_keys, join_to_subjects
 
 ALC_CODE = "NPU02636"
 KEY = "patient_id"
@@ -43,8 +43,12 @@ FEATURE_COLUMNS = [
 
 
 def distinct_subjects(subjects: DataFrame) -> DataFrame:
-    """Registry rows with identical repeated deliveries collapsed to one."""
-    return subjects.select(*SUBJECT_COLUMNS).distinct()
+    """Registry rows with identical repeated deliveries collapsed to one.
+
+    The rows are hash-partitioned by patient id once; the distinct and every later
+    join on the patient id reuse that partitioning instead of shuffling again.
+    """
+    return subjects.select(*SUBJECT_COLUMNS).repartition(KEY).distinct()
 
 
 def distinct_labs(labs: DataFrame) -> DataFrame:
@@ -69,12 +73,15 @@ def align_to_index(
     rows = labs
     if code is not None:
         rows = rows.where(F.col("analyse_kode") == F.lit(code))
+    # Hot subjects are found on the delivered rows: counting them needs only the key
+    # column, and repeats can only make a subject look larger.
+    hot = hot_keys(rows.select(KEY), KEY)
     if distinct_rows:
         rows = distinct_labs(rows)
     rows = rows.select(*lab_cols)
     wanted = dict.fromkeys(["diagnosedato", *subject_cols])
     subj = subjects.select(KEY, *[c for c in wanted if c != KEY])
-    joined = join_to_subjects(rows, subj, KEY, "inner")
+    joined = join_to_subjects(rows, subj, KEY, "inner", hot=hot)
     out = joined.withColumn("days", elapsed_days("proevedato", "diagnosedato"))
     if "resultat" in lab_cols:
         out = out.withColumn("resultat", clean_double("resultat"))
@@ -84,9 +91,10 @@ def align_to_index(
 def contact_days(contacts: DataFrame, subjects: DataFrame, distinct_rows: bool = False) -> DataFrame:
     """Contacts of registered subjects with whole ``days`` from the index date to ``dato_ind``."""
     rows = contacts.select(*CONTACT_COLUMNS)
+    hot = hot_keys(rows.select(KEY), KEY)
     if distinct_rows:
         rows = rows.distinct()
-    joined = join_to_subjects(rows, subjects.select(KEY, "diagnosedato"), KEY, "inner")
+    joined = join_to_subjects(rows, subjects.select(KEY, "diagnosedato"), KEY, "inner", hot=hot)
     return joined.withColumn("days", elapsed_days("dato_ind", "diagnosedato"))
 
 
