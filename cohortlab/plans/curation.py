@@ -91,6 +91,20 @@ def lab_results_upsert(spark: SparkSession, folder: str, n_batches: int = 4) ->
 
 # --- incremental feature refresh -------------------------------------------------------------
 
+# Largest set of subject ids sent to every task as a broadcast filter (a few tens of MB).
+MAX_BROADCAST_IDS = 2_000_000
+
+
+def restrict_to(rows: DataFrame, ids: DataFrame, n_ids: int, key: str = "patient_id") -> DataFrame:
+    """Rows whose ``key`` is in ``ids`` (distinct, ``n_ids`` of them).
+
+    A bounded id set is broadcast, so the rows are filtered where they are read, with
+    no shuffle and no skew; a larger one goes through the skew-safe subject join.
+    """
+    if n_ids <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(ids), key, "left_semi")
+    return join_to_subjects(rows, ids, key, "inner")
+
 
 class FeatureRefresher:
     """A stored feature table kept current as contact and lab deliveries arrive.
@@ -134,16 +148,17 @@ class FeatureRefresher:
         new_l = self.labs.append(batch_id, labs)
         if not (new_c or new_l):
             return False
-        touched = (
-            contacts.select("patient_id").unionByName(labs.select("patient_id")).where(F.col("patient_id").isNotNull()).distinct()
-        )
+        touched_path = f"{self.path}/touched/{batch_id}"
+        ids = contacts.select("patient_id").unionByName(labs.select("patient_id")).where(F.col("patient_id").isNotNull())
+        write_table(ids.distinct(), touched_path)
+        touched = self.spark.read.parquet(touched_path)
+        n_touched = touched.count()
         all_contacts = self.contacts.rows().select(*ops.CONTACT_COLUMNS)
         all_labs = self.labs.rows().select(*ops.LAB_COLUMNS)
-        subj = join_to_subjects(self.subjects, touched, "patient_id")
         recomputed = ops.feature_matrix(
-            subj,
-            join_to_subjects(all_contacts, touched, "patient_id"),
-            join_to_subjects(all_labs, touched, "patient_id"),
+            restrict_to(self.subjects, touched, n_touched),
+            restrict_to(all_contacts, touched, n_touched),
+            restrict_to(all_labs, touched, n_touched),
         )
         kept = self.current().join(touched, "patient_id", "left_anti")
         write_table(kept.unionByName(recomputed), self._features_path(self.version + 1))

@@ -31,3 +31,18 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql), ordered=ordered, rel=1e-7, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sort_timeline_order_and_numbering(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = cohort.sort_timeline(spark, folder).collect()
+    raw = duckdb_rows(folder, "SELECT count(*) AS n FROM patient_contacts")
+    assert len(rows) == int(raw.n[0])
+    keys = [(r["patient_id"], r["dato_ind"]) for r in rows]
+    assert keys == sorted(keys)
+    expected_seq, last = 0, None
+    for r in rows:
+        expected_seq = expected_seq + 1 if r["patient_id"] == last else 1
+        last = r["patient_id"]
+        assert r["seq"] == expected_seq
