@@ -15,10 +15,19 @@ _ROOT_KEY = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder configured for this session, as given in ``spark.checkpoint.dir``."""
+    """The shared folder configured for this session, as given in ``spark.checkpoint.dir``.
+
+    Only a session with a local master and no such setting gets a new folder of its own
+    (set on the session), since all its tasks run on this machine.
+    """
     root = spark.conf.get(_ROOT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlab-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder that all "
