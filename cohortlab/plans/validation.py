@@ -123,3 +123,48 @@ def ingest_validated(spark: SparkSession, folder: str, out: str, require: bool =
 def cohort_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validated ingest of the three cohort tables into the shared folder."""
     return ingest_validated(spark, folder, work_path(spark, "tables", "ingest"))
+
+
+def canonical_code(c: str = "analyse_kode"):
+    """Analyte code without surrounding blanks, in upper case (' npu02636' -> 'NPU02636')."""
+    return F.upper(F.trim(F.col(c)))
+
+
+def canonical_contact_type(c: str = "kontakttype"):
+    """'Ambulant' or 'Indlagt' whatever the case and blanks; other values trimmed."""
+    t = F.trim(F.col(c))
+    return F.when(F.upper(t) == "AMBULANT", F.lit("Ambulant")).when(F.upper(t) == "INDLAGT", F.lit("Indlagt")).otherwise(t)
+
+
+def analyte_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each spelling of analyte code, name and unit with its canonical code, rows and patients."""
+    labs = read_table(spark, folder, "lab_results")
+    return labs.groupBy("analyse_kode", "analyse_navn", "enhed").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("patient_id").alias("n_patients")
+    ).withColumn("canonical_code", canonical_code()).select(
+        "analyse_kode", "analyse_navn", "enhed", "canonical_code", "n_rows", "n_patients"
+    )
+
+
+ANALYTE_VARIANTS_SQL = """
+SELECT analyse_kode, analyse_navn, enhed, upper(trim(analyse_kode)) AS canonical_code, count(*) AS n_rows,
+       count(DISTINCT patient_id) AS n_patients
+FROM lab_results GROUP BY analyse_kode, analyse_navn, enhed
+"""
+
+
+def contact_type_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored contact type with its canonical type, rows and patients."""
+    contacts = read_table(spark, folder, "patient_contacts")
+    return contacts.groupBy("kontakttype").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("patient_id").alias("n_patients")
+    ).select("kontakttype", canonical_contact_type().alias("canonical_type"), "n_rows", "n_patients")
+
+
+CONTACT_TYPE_VARIANTS_SQL = """
+SELECT kontakttype,
+       CASE WHEN upper(trim(kontakttype)) = 'AMBULANT' THEN 'Ambulant'
+            WHEN upper(trim(kontakttype)) = 'INDLAGT' THEN 'Indlagt' ELSE trim(kontakttype) END AS canonical_type,
+       count(*) AS n_rows, count(DISTINCT patient_id) AS n_patients
+FROM patient_contacts GROUP BY kontakttype
+"""

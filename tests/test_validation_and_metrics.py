@@ -12,6 +12,8 @@ CASES = [
     (evaluation.accuracy, evaluation.ACCURACY_SQL),
     (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
+    (validation.analyte_variants, validation.ANALYTE_VARIANTS_SQL),
+    (validation.contact_type_variants, validation.CONTACT_TYPE_VARIANTS_SQL),
 ]
 
 
