@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.joins import join_null_safe
 from cohortlab.operators.ranking import bucket_offsets
+from cohortlab.session import ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -29,6 +30,17 @@ def _positions(n, p: float):
     return pos
 
 
+def value_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Distinct non-null values per group with their multiplicity ``_cnt`` (value as ``_v``).
+
+    The table is checkpointed: every later step reads it, not the plan that built it.
+    """
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    vc = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    ensure_checkpoint_dir(df.sparkSession)
+    return vc.checkpoint(eager=True)
+
+
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],
@@ -43,8 +55,18 @@ def exact_quantiles(
     NULL. Groups without values are absent.
     """
     groups = list(groups)
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
-    vc = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    return quantiles_from_counts(value_counts(df, groups, value), groups, probs, names, buckets)
+
+
+def quantiles_from_counts(
+    vc: DataFrame,
+    groups: Sequence[str],
+    probs: Sequence[float] = QUARTILES,
+    names: Sequence[str] = ("q1", "median", "q3"),
+    buckets: int = 256,
+) -> DataFrame:
+    """``exact_quantiles`` over a table of ``value_counts``."""
+    groups = list(groups)
     fractions = [i / buckets for i in range(1, buckets)]
     stats = vc.groupBy(*groups).agg(
         F.sum("_cnt").cast("long").alias("n"),
@@ -98,9 +120,8 @@ def exact_quantiles(
 def box_stats(df: DataFrame, groups: Sequence[str], value: str, buckets: int = 256) -> DataFrame:
     """Per group: n, q1, median, q3, lower and upper whisker and the number of outliers."""
     groups = list(groups)
-    q = exact_quantiles(df, groups, value, buckets=buckets)
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
-    vc = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    vc = value_counts(df, groups, value)
+    q = quantiles_from_counts(vc, groups, buckets=buckets)
     fences = q.select(
         *groups,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),

@@ -61,8 +61,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     picked = rows.groupBy(*keys).agg(winner.alias("_w"))
     return picked.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns if c not in keys]).select(*columns)
 
-
-def nan_high(c: str) -> Column:
-    """Sort key placing NULL lowest and NaN above every number (Spark already orders NaN
-    above numbers; NULL sorts lowest in ``max``)."""
-    return F.col(c)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.expressions import clean_double, elapsed_days, prognosis_label
 from cohortlab.operators import cohort as ops
-from cohortlab.operators.aggregates import SLOPE_PARTS, guarded_slope, slope_parts
+from cohortlab.operators.aggregates import guarded_slope, slope_parts
 from cohortlab.operators.joins import join_to_subjects
 from cohortlab.operators.ranking import bucketed_rank
 from cohortlab.plans.common import replace_table
