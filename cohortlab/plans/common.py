@@ -26,15 +26,27 @@ def replace_table(spark: SparkSession, df: DataFrame, *name: str, partition_by:
     return spark.read.parquet(path)
 
 
-def input_signature(folder: str, names: list[str], *params: object) -> str:
-    """A short key for cached results: the input folder, its files' sizes and times, and ``params``.
+def code_fingerprint() -> str:
+    """A hash of this package's source, so stored results never outlive the code that made them."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
 
-    For folders that are not on a local file system only the path and ``params`` are used.
+
+def input_signature(folder: str, names: list[str], *params: object) -> str:
+    """A short key for cached results: the code, the input folder, its files' sizes and
+    times, and ``params``. For folders that are not on a local file system only the path
+    is used.
     """
     import hashlib
     import os
 
-    parts = [os.path.abspath(folder) if "://" not in folder else folder]
+    parts = [code_fingerprint(), os.path.abspath(folder) if "://" not in folder else folder]
     for name in names:
         path = os.path.join(folder, f"{name}.parquet")
         try:
