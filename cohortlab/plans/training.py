@@ -158,13 +158,15 @@ def model_path(spark: SparkSession, folder: str, name: str) -> str:
     return work_path(spark, "models", "cohort", input_signature(folder, COHORT_TABLES), name)
 
 
-def cohort_models(spark: SparkSession, folder: str, refit: bool = False) -> dict[str, PipelineModel]:
-    """The fitted logistic and forest pipelines of this input, fitted and saved if needed."""
+def cohort_models(
+    spark: SparkSession, folder: str, refit: bool = False, names: tuple[str, ...] = MODEL_NAMES
+) -> dict[str, PipelineModel]:
+    """The fitted pipelines ``names`` of this input, each fitted and saved if needed."""
     split = split_table(spark, folder)
     train = _train(split)
     out = {}
     n_features = None
-    for name in MODEL_NAMES:
+    for name in names:
         path = model_path(spark, folder, name)
         if not refit:
             try:
@@ -182,7 +184,7 @@ def cohort_models(spark: SparkSession, folder: str, refit: bool = False) -> dict
 
 def _scored_test(spark: SparkSession, folder: str, name: str) -> DataFrame:
     split = split_table(spark, folder)
-    model = cohort_models(spark, folder)[name]
+    model = cohort_models(spark, folder, names=(name,))[name]
     test = split.where(F.col("split") == "test")
     return model.transform(test).select(
         "patient_id", "label", "prediction", positive_probability("probability").alias("probability")
@@ -191,7 +193,7 @@ def _scored_test(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the C = 1 logistic regression per design feature, and its intercept."""
-    model = cohort_models(spark, folder)["logistic"]
+    model = cohort_models(spark, folder, names=("logistic",))["logistic"]
     names = model.stages[0].feature_names()
     lr = model.stages[-1]
     rows = list(zip(names, [float(v) for v in lr.coefficients.toArray()])) + [("__intercept__", float(lr.intercept))]
@@ -225,7 +227,7 @@ def fit_preprocess_and_classifier(spark: SparkSession, folder: str) -> DataFrame
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importances of the forest per design feature, ascending."""
-    model = cohort_models(spark, folder)["random_forest"]
+    model = cohort_models(spark, folder, names=("random_forest",))["random_forest"]
     names = model.stages[0].feature_names()
     imp = model.stages[-1].featureImportances.toArray()
     rows = [(n, float(v)) for n, v in zip(names, imp)]

@@ -170,14 +170,21 @@ def search_path(spark: SparkSession, folder: str, grids: tuple) -> str:
 def run_search(
     spark: SparkSession,
     folder: str,
-    parallelism: int = 8,
+    parallelism: int | None = None,
     depths=DEPTHS,
     min_splits=MIN_SPLITS,
     trees_grid=TREES,
     c_grid=C_GRID,
 ) -> str:
-    """Run both grid searches, refit and save the winners; returns the result folder."""
+    """Run both grid searches, refit and save the winners; returns the result folder.
+
+    ``parallelism`` candidate fits run at once (default: twice the cluster's default
+    parallelism, at most 32); small fits are bound by job overhead, so overlapping them
+    keeps the executors busy.
+    """
     out = search_path(spark, folder, (depths, min_splits, trees_grid, c_grid))
+    if parallelism is None:
+        parallelism = max(1, min(32, 2 * spark.sparkContext.defaultParallelism))
     split = _design(split_table(spark, folder))
     features = feature_columns(read_table(spark, folder, TABLE))
     train = split.where(F.col("split") == "train").persist()
