@@ -45,10 +45,11 @@ FEATURE_COLUMNS = [
 def distinct_subjects(subjects: DataFrame) -> DataFrame:
     """Registry rows with identical repeated deliveries collapsed to one.
 
-    The rows are hash-partitioned by patient id once; the distinct and every later
-    join on the patient id reuse that partitioning instead of shuffling again.
+    Copies are combined map-side before the shuffle (so even a subject delivered very
+    many times costs one row per input partition), and the result is hash-partitioned by
+    patient id, which every later join on the patient id reuses.
     """
-    return subjects.select(*SUBJECT_COLUMNS).repartition(KEY).distinct()
+    return subjects.select(*SUBJECT_COLUMNS).distinct().repartition(KEY)
 
 
 def distinct_labs(labs: DataFrame) -> DataFrame:
