@@ -13,7 +13,7 @@ from cohortlab.operators.ranking import bucketed_rank
 from cohortlab.plans.common import replace_table
 from cohortlab.sources.tables import read_cohort, read_table
 
-# Shared DuckDB building blocks of the reference SQL below: distinct registry rows,
+# Shared DuckDB building blocks of the DuckDB SQL below: distinct registry rows,
 # and whole days between two timestamps, floored.
 _SUBJ = "subj AS (SELECT DISTINCT * FROM cancer_registry)"
 _DAYS = "floor((epoch_us({a}) - epoch_us({b})) / 86400000000.0)::BIGINT"

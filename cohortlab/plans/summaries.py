@@ -22,7 +22,7 @@ _CLEAN = "CASE WHEN isnan(l.resultat) THEN NULL ELSE l.resultat END"
 
 
 def box_sql(values: str, groups: list[str]) -> str:
-    """DuckDB reference SQL for box statistics of ``values`` (a query with ``groups`` and ``x``)."""
+    """DuckDB SQL for box statistics of ``values`` (a query with ``groups`` and ``x``)."""
     g = ", ".join(groups)
     on = " AND ".join(f"v.{c} IS NOT DISTINCT FROM p.{c}" for c in groups)
     on_q = " AND ".join(f"vals.{c} IS NOT DISTINCT FROM q.{c}" for c in groups)

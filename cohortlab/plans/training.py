@@ -310,7 +310,7 @@ def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("model").isin(*models)).select("patient_id", "model", "prediction", "probability")
 
 
-# --- reference SQL (DuckDB) for the split and the learned preprocessing ----------------------------
+# --- DuckDB SQL for the split and the learned preprocessing ----------------------------
 
 def _split_sql() -> str:
     from cohortlab.plans.cohort import _FEATURE_SELECT, _feature_matrix_ctes

@@ -70,7 +70,7 @@ def labelled_source(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_rows(read_table(spark, folder, TABLE))
 
 
-# Feature columns of the wide table in stored order (reference SQL of labelled_source).
+# Feature columns of the wide table in stored order (DuckDB SQL of labelled_source).
 TUMOUR_FEATURES = [
     f"{kind}{m}{suffix}"
     for kind, suffix in (("mean_", ""), ("", "_error"), ("worst_", ""))
@@ -362,8 +362,22 @@ def tracking_store(spark: SparkSession, folder: str) -> dict[str, str]:
     return {"runs": f"{base}/runs", "params": f"{base}/params", "metrics": f"{base}/metrics"}
 
 
+RUNS_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("run_name", T.StringType()),
+        T.StructField("start_time", T.TimestampNTZType()),
+        T.StructField("end_time", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("model_path", T.StringType()),
+        T.StructField("experiment", T.StringType()),
+    ]
+)
+
+
 def _read_runs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RUN_COLUMNS)
+    # The declared schema keeps the partition column a string whatever the experiment names look like.
+    return spark.read.schema(RUNS_TABLE_SCHEMA).parquet(path).select(*RUN_COLUMNS)
 
 
 def record_comparison(spark: SparkSession, folder: str, store: dict[str, str], refresh: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Cohort jobs against their DuckDB reference SQL, on the regular and the odd tables."""
+"""Cohort jobs against their DuckDB SQL, on the regular and the odd tables."""
 
 import pytest
 from helpers import assert_same_rows, duckdb_rows
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, ordered):
+def test_matches_duckdb_sql(spark, request, which, job, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql), ordered=ordered, rel=1e-7, abs_tol=1e-7)
 

@@ -1,4 +1,4 @@
-"""Upserts, incremental refresh and the partitioned sink against reference SQL and round trips."""
+"""Upserts, incremental refresh and the partitioned sink against DuckDB SQL and round trips."""
 
 import pytest
 from helpers import assert_same_rows, duckdb_rows
@@ -14,7 +14,7 @@ def test_registry_upsert_matches_distinct_registry(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_lab_upsert_matches_reference(spark, request, which):
+def test_lab_upsert_matches_duckdb_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(curation.lab_results_upsert(spark, folder), duckdb_rows(folder, curation.LAB_RESULTS_UPSERT_SQL))
 

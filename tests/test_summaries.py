@@ -1,4 +1,4 @@
-"""Distribution summaries against reference SQL, and approximate ones against exact counts."""
+"""Distribution summaries against DuckDB SQL, and approximate ones against exact counts."""
 
 import pytest
 from helpers import assert_same_rows, duckdb_rows
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql), rel=1e-6, abs_tol=1e-6)
 

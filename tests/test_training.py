@@ -1,4 +1,4 @@
-"""Splits, preprocessing and cohort models: reference SQL, invariants and an independent
+"""Splits, preprocessing and cohort models: DuckDB SQL, invariants and an independent
 Newton solution of the logistic objective."""
 
 import math
@@ -25,7 +25,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql), rel=1e-9, abs_tol=1e-9)
 

@@ -1,4 +1,4 @@
-"""Validation counts and evaluation metrics against reference SQL and hand-worked cases."""
+"""Validation counts and evaluation metrics against DuckDB SQL and hand-worked cases."""
 
 import pytest
 from helpers import assert_same_rows, duckdb_rows
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql), rel=1e-9, abs_tol=1e-9)
 
