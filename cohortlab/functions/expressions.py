@@ -31,10 +31,26 @@ def floor_div(a: Column, b: int) -> Column:
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
 
 
+def micros_of_day(ts: str | Column) -> Column:
+    """Microseconds since midnight of a timestamp's own wall-clock day."""
+    t = col(ts)
+    seconds = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return F.hour(t).cast("long") * F.lit(3_600_000_000) + F.minute(t).cast("long") * F.lit(60_000_000) + seconds
+
+
+def micros_between(later: str | Column, earlier: str | Column) -> Column:
+    """Microseconds from ``earlier`` to ``later`` on the wall clock (local time without zone).
+
+    Calendar days times 86,400,000,000 plus the difference in time of day: no time zone
+    is involved, so daylight-saving changes of the session zone never shift the result.
+    """
+    days = F.datediff(F.to_date(col(later)), F.to_date(col(earlier))).cast("long")
+    return days * F.lit(MICROS_PER_DAY) + micros_of_day(later) - micros_of_day(earlier)
+
+
 def elapsed_units(later: str | Column, earlier: str | Column, micros_per_unit: int) -> Column:
     """Whole units from ``earlier`` to ``later``, floored; NULL when either is NULL."""
-    diff = F.timestamp_diff("MICROSECOND", col(earlier), col(later))
-    return floor_div(diff, micros_per_unit)
+    return floor_div(micros_between(later, earlier), micros_per_unit)
 
 
 def elapsed_days(later: str | Column, earlier: str | Column) -> Column:
@@ -50,7 +66,12 @@ def elapsed_hours(later: str | Column, earlier: str | Column) -> Column:
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """Seconds from ``earlier`` to ``later`` as a double, fractions kept."""
-    return F.timestamp_diff("MICROSECOND", col(earlier), col(later)).cast("double") / 1e6
+    return micros_between(later, earlier).cast("double") / 1e6
+
+
+def month_start(ts: str | Column) -> Column:
+    """Midnight of the first day of the timestamp's calendar month, without a time zone."""
+    return F.trunc(F.to_date(col(ts)), "MM").cast("timestamp_ntz")
 
 
 def add_days(ts: str | Column, n: str | Column | int) -> Column:

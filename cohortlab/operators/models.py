@@ -138,8 +138,12 @@ def random_forest(
         maxBins=max_bins,
         seed=seed,
         # Caching each row's current node and grouping more nodes per pass halve the
-        # number and cost of passes over the data for deep trees.
+        # number and cost of passes over the data for deep trees. The node cache is not
+        # checkpointed: its lineage is at most one step per tree level over persisted
+        # input, so a lost executor recomputes a few passes, while checkpoints cost a
+        # write per ten levels in every fit.
         cacheNodeIds=True,
+        checkpointInterval=-1,
         maxMemoryInMB=1024,
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.expressions import clean_double, elapsed_hours, prognosis_label
+from cohortlab.functions.expressions import clean_double, elapsed_hours, month_start, prognosis_label
 from cohortlab.operators import cohort as ops
 from cohortlab.operators.aggregates import trend_line as fit_trend
 from cohortlab.operators.joins import join_null_safe, join_to_subjects
@@ -216,7 +216,7 @@ def lab_arrival_lateness(spark: SparkSession, folder: str, late_hours: int = 168
     delay = elapsed_hours("modtaget", "proevedato")
     rows = labs.select(
         "analyse_kode",
-        F.date_trunc("month", "modtaget").cast("timestamp_ntz").alias("arrival_month"),
+        month_start("modtaget").alias("arrival_month"),
         delay.alias("_delay"),
     )
     return rows.groupBy("analyse_kode", "arrival_month").agg(

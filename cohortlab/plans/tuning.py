@@ -178,13 +178,13 @@ def run_search(
 ) -> str:
     """Run both grid searches, refit and save the winners; returns the result folder.
 
-    ``parallelism`` candidate fits run at once (default: twice the cluster's default
-    parallelism, at most 32); small fits are bound by job overhead, so overlapping them
-    keeps the executors busy.
+    ``parallelism`` candidate fits run at once (default: the cluster's default
+    parallelism, at most 32). Overlapping fits keeps executors busy while each fit waits
+    on its per-level jobs; beyond the core count the driver becomes the bottleneck.
     """
     out = search_path(spark, folder, (depths, min_splits, trees_grid, c_grid))
     if parallelism is None:
-        parallelism = max(1, min(32, 2 * spark.sparkContext.defaultParallelism))
+        parallelism = max(1, min(32, spark.sparkContext.defaultParallelism))
     split = _design(split_table(spark, folder))
     features = feature_columns(read_table(spark, folder, TABLE))
     train = split.where(F.col("split") == "train").persist()

@@ -110,3 +110,22 @@ def test_plans_have_no_python_udfs(spark, sf001):
     for job in (cohort.feature_matrix, cohort.analyte_features, summaries.box_stats, training.preprocess):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_offsets_ignore_daylight_saving_of_the_session_zone(spark):
+    from cohortlab.functions.expressions import elapsed_hours, month_start, seconds_between
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Copenhagen")
+    try:
+        rows = [(dt.datetime(2020, 3, 28, 12), dt.datetime(2020, 3, 30, 12)),
+                (dt.datetime(2020, 10, 24, 12), dt.datetime(2020, 10, 26, 11, 59, 59, 500000))]
+        df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+        got = df.select(
+            elapsed_days("b", "a").alias("d"), elapsed_hours("b", "a").alias("h"),
+            seconds_between("b", "a").alias("s"), month_start("b").alias("m"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [(r["d"], r["h"], r["s"]) for r in got] == [(2, 48, 172800.0), (1, 47, 172799.5)]
+    assert [r["m"] for r in got] == [dt.datetime(2020, 3, 1), dt.datetime(2020, 10, 1)]
