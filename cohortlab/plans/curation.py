@@ -111,7 +111,8 @@ class FeatureRefresher:
 
     Raw deliveries are kept in batch stores; after each batch only the patients it
     touches are recomputed from all rows so far and merged into a new version of the
-    feature table. Applied batch ids are logged, so a repeated batch changes nothing.
+    feature table. Applied batch ids and written versions are logged as tables, so a
+    repeated batch changes nothing and a restarted job continues from the last version.
     """
 
     def __init__(self, spark: SparkSession, path: str, subjects: DataFrame) -> None:
@@ -120,30 +121,40 @@ class FeatureRefresher:
         self.subjects = subjects
         self.contacts = BatchStore(spark, f"{self.path}/contacts")
         self.labs = BatchStore(spark, f"{self.path}/labs")
-        self.version = 0
+        self.versions_path = f"{self.path}/versions"
 
     def _features_path(self, version: int) -> str:
         return f"{self.path}/features/v{version}"
 
-    def current(self) -> DataFrame:
-        return self.spark.read.parquet(self._features_path(self.version))
-
-    def _raw(self, store: BatchStore, columns: list[str]) -> DataFrame:
+    @property
+    def version(self) -> int:
+        """The latest written version of the feature table, -1 before the first."""
         try:
-            return store.rows().select(*columns)
+            latest = self.spark.read.parquet(self.versions_path).agg(F.max("version")).first()[0]
         except AnalysisException:
-            schema = LABS_SCHEMA if store is self.labs else None
-            empty = self.spark.createDataFrame([], schema) if schema else None
-            return empty.select(*columns) if empty is not None else None
+            return -1
+        return -1 if latest is None else int(latest)
+
+    def _publish(self, features: DataFrame, version: int) -> None:
+        write_table(features, self._features_path(version))
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self.versions_path)
+
+    def current(self) -> DataFrame:
+        return self.spark.read.parquet(self._features_path(self.version))
 
     def start(self, contacts: DataFrame, labs: DataFrame) -> None:
+        """Build the first version from the first deliveries (skipped when it exists)."""
+        if self.version >= 0:
+            return
         self.contacts.append(0, contacts)
         self.labs.append(0, labs)
-        features = ops.feature_matrix(self.subjects, self.contacts.rows().select(*ops.CONTACT_COLUMNS),
-                                      self.labs.rows().select(*ops.LAB_COLUMNS))
-        write_table(features, self._features_path(0))
+        features = ops.feature_matrix(
+            self.subjects, self.contacts.rows().select(*ops.CONTACT_COLUMNS), self.labs.rows().select(*ops.LAB_COLUMNS)
+        )
+        self._publish(features, 0)
 
     def apply(self, batch_id: int, contacts: DataFrame, labs: DataFrame) -> bool:
+        """Store one delivery and refresh the patients it touches; False if it was applied before."""
         new_c = self.contacts.append(batch_id, contacts)
         new_l = self.labs.append(batch_id, labs)
         if not (new_c or new_l):
@@ -160,9 +171,9 @@ class FeatureRefresher:
             restrict_to(all_contacts, touched, n_touched),
             restrict_to(all_labs, touched, n_touched),
         )
+        version = self.version
         kept = self.current().join(touched, "patient_id", "left_anti")
-        write_table(kept.unionByName(recomputed), self._features_path(self.version + 1))
-        self.version += 1
+        self._publish(kept.unionByName(recomputed), version + 1)
         return True
 
 

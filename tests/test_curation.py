@@ -53,3 +53,24 @@ def test_partitioned_sink_round_trip(spark, request, which):
     back = spark.read.schema(LABS_SCHEMA).parquet(work_path(spark, "tables", "lab_results_by_code")).select(*raw.columns)
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
     assert back.schema == raw.schema
+
+
+def test_refresh_resumes_after_a_restart(spark, odd, tmp_path):
+    from cohortlab.operators import cohort as ops
+
+    subjects = spark.read.parquet(f"{odd}/cancer_registry.parquet")
+    labs = spark.read.parquet(f"{odd}/lab_results.parquet").select(*ops.LAB_COLUMNS)
+    contacts = spark.read.parquet(f"{odd}/patient_contacts.parquet").select(*ops.CONTACT_COLUMNS)
+    lab_parts = curation.delivery_batches(labs, 3, order="modtaget")
+    contact_parts = curation.delivery_batches(contacts, 3)
+    path = str(tmp_path / "features")
+    first = curation.FeatureRefresher(spark, path, subjects)
+    first.start(contact_parts[0], lab_parts[0])
+    first.apply(1, contact_parts[1], lab_parts[1])
+    again = curation.FeatureRefresher(spark, path, subjects)  # a new job on the same folder
+    again.start(contact_parts[0], lab_parts[0])
+    assert not again.apply(1, contact_parts[1], lab_parts[1])
+    again.apply(2, contact_parts[2], lab_parts[2])
+    assert again.version == 2
+    got = again.current().select(*ops.FEATURE_COLUMNS)
+    assert_same_rows(got, duckdb_rows(odd, cohort.FEATURE_MATRIX_SQL), rel=1e-7, abs_tol=1e-7)
