@@ -158,6 +158,15 @@ def model_path(spark: SparkSession, folder: str, name: str) -> str:
     return work_path(spark, "models", "cohort", input_signature(folder, COHORT_TABLES), name)
 
 
+def _is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a saved model exists at ``path`` (its metadata can be read)."""
+    try:
+        spark.read.text(f"{path}/metadata").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def cohort_models(
     spark: SparkSession, folder: str, refit: bool = False, names: tuple[str, ...] = MODEL_NAMES
 ) -> dict[str, PipelineModel]:
@@ -168,12 +177,9 @@ def cohort_models(
     n_features = None
     for name in names:
         path = model_path(spark, folder, name)
-        if not refit:
-            try:
-                out[name] = PipelineModel.load(path)
-                continue
-            except (AnalysisException, Exception):
-                pass
+        if not refit and _is_saved(spark, path):
+            out[name] = PipelineModel.load(path)
+            continue
         if n_features is None:
             n_features = len(preprocessor().fit(train).feature_names())
         model = fit_pipeline(_model_stages(name, n_features), train)

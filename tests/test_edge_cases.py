@@ -15,6 +15,7 @@ D0 = dt.datetime(2020, 1, 1)
 
 
 def _features(spark, points, with_subject_only=False):
+    # Made-up subject, contact and results for the test.
     subjects = [("p", "M", 70, D0, "DC911", 1)]
     if with_subject_only:
         subjects.append(("q", "K", 60, D0, "DC911", 0))

@@ -9,6 +9,7 @@ from cohortlab.operators.ranking import bucketed_rank
 
 
 def _rows(spark):
+    # Made-up rows for the test: one subject holds most of them.
     rows = [("hot", i) for i in range(300)] + [(f"c{i % 17}", i) for i in range(100)] + [(None, 1), ("orphan", 2)]
     return spark.createDataFrame(rows, "patient_id string, v long")
 

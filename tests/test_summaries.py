@@ -29,6 +29,7 @@ def test_box_stats_hand_examples(spark):
 
     from cohortlab.operators.quantiles import box_stats
 
+    # Made-up values for the test, with the hand-worked quartiles below.
     rows = [("a", float(v)) for v in (1, 2, 3, 10)] + [("b", float(v)) for v in (1, 2, 3, 4, 5, 6, 7, 100)]
     rows += [("c", None), (None, 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")

@@ -46,6 +46,7 @@ def test_format_id_never_truncates(spark):
 
 
 def test_orphans_raise(spark):
+    # Made-up ids for the test.
     subjects = spark.createDataFrame([("a",)], "patient_id string")
     rows = spark.createDataFrame([("a",), ("b",)], "patient_id string")
     with pytest.raises(ValueError):

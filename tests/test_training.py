@@ -39,6 +39,7 @@ def test_quota_examples():
 
 
 def test_splits_are_exact_and_partition_independent(spark):
+    # Made-up patients for the test: 75 negatives and 25 positives.
     rows = [(f"p{i:04d}", 1 if i % 4 == 0 else 0) for i in range(100)]
     df = spark.createDataFrame(rows, "patient_id string, y long")
     a = splits.stratified_split(df, "y", "patient_id", 0.2, 42)

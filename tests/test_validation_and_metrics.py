@@ -27,6 +27,7 @@ def test_matches_duckdb_sql(spark, request, which, job, sql):
 def test_hand_worked_metrics(spark):
     from cohortlab.operators import metrics
 
+    # Made-up labels, predictions and scores for the test.
     df = spark.createDataFrame([(0, 0, 0.1), (0, 0, 0.4), (1, 0, 0.4), (1, 0, 0.8)], "label long, prediction long, score double")
     assert metrics.roc_auc(df).first()["auc"] == pytest.approx(0.875)
     rep = {r["class"]: r for r in metrics.classification_report(df).collect()}
@@ -41,6 +42,7 @@ def test_hand_worked_metrics(spark):
 def test_rules_on_edge_values(spark):
     from cohortlab.operators import validation as rules
 
+    # Made-up registry rows with deliberately invalid ages, for the test.
     subj = spark.createDataFrame(
         [("a", "M", a, None, "DC911", 0) for a in (17, 18, 120, 121)], "patient_id string, koen string, "
         "alder_ved_diagnose long, diagnosedato timestamp_ntz, icd10_primaer string, progression_speed_latent long"
