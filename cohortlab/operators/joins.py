@@ -33,10 +33,11 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None, max_keys: int
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total = counts.agg(F.sum("_rows")).first()[0] or 0
-        if total == 0:
-            return []
+        stats = counts.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("largest")).first()
+        total = stats["total"] or 0
         threshold = max(2, int(share * total))
+        if total == 0 or stats["largest"] < threshold:
+            return []
         top = counts.where(F.col("_rows") >= threshold).orderBy(F.desc("_rows")).limit(limit).collect()
     finally:
         counts.unpersist()

@@ -82,10 +82,11 @@ def lab_results_upsert(spark: SparkSession, folder: str, n_batches: int = 4) ->
     labs = read_table(spark, folder, "lab_results").select(*ops.LAB_COLUMNS)
     base = fresh_path(spark, "curated", "labs")
     store = BatchStore(spark, base)
+    rejects = BatchStore(spark, f"{base}/rejects")
     has_key = F.col("patient_id").isNotNull() & F.col("proevedato").isNotNull() & F.col("analyse_kode").isNotNull()
     for i, batch in enumerate(delivery_batches(labs, n_batches, order="modtaget")):
+        rejects.append(i, batch.where(~has_key))
         store.append(i, batch.where(has_key))
-        batch.where(~has_key).write.mode("append").parquet(f"{base}/rejects")
     return compact(spark, curated_labs(store), base)
 
 

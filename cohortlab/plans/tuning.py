@@ -279,8 +279,13 @@ def logistic_penalised_bias(spark: SparkSession, folder: str, C: float = 1.0) ->
 
 
 def save_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of every stored row by each saved winner, reloaded from durable storage."""
+    """Scores of every stored row by each saved winner, reloaded from durable storage.
+
+    The winners are saved below the shared folder by the search, and their locations
+    are recorded as ``model_path`` of their runs in a tracking store.
+    """
     out = search_results(spark, folder)
+    record_comparison(spark, folder, tracking_store(spark, folder), out=out)
     raw = read_table(spark, folder, TABLE)
     features = feature_columns(raw)
     rows = raw.select(
@@ -312,8 +317,15 @@ def param_text(value: object) -> str:
     return str(value)
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex
+def new_run_id(runs_path: str | None = None, spark: SparkSession | None = None) -> str:
+    """A random 32-hex-digit run id, checked against the runs table when one is given."""
+    while True:
+        run_id = uuid.uuid4().hex
+        if runs_path is None or spark is None:
+            return run_id
+        taken = spark.read.schema(RUNS_TABLE_SCHEMA).parquet(runs_path).where(F.col("run_id") == run_id).limit(1).count()
+        if not taken:
+            return run_id
 
 
 def log_run(runs_path: str, spark: SparkSession, experiment: str, run_name: str, start: dt.datetime,
@@ -321,7 +333,7 @@ def log_run(runs_path: str, spark: SparkSession, experiment: str, run_name: str,
     """Append one run to the runs table (partitioned by experiment); returns its id."""
     if status not in ("FINISHED", "FAILED", "RUNNING", "KILLED"):
         raise ValueError(f"unknown status {status}")
-    run_id = run_id or new_run_id()
+    run_id = run_id or new_run_id(runs_path, spark)
     schema = T.StructType(
         [
             T.StructField("run_id", T.StringType()),
@@ -380,15 +392,20 @@ def _read_runs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RUNS_TABLE_SCHEMA).parquet(path).select(*RUN_COLUMNS)
 
 
-def record_comparison(spark: SparkSession, folder: str, store: dict[str, str], refresh: bool = False) -> DataFrame:
-    """Run (or reuse) the search and record one run per winner with params and metrics."""
+def record_comparison(
+    spark: SparkSession, folder: str, store: dict[str, str], refresh: bool = False, out: str | None = None
+) -> DataFrame:
+    """Run (or reuse) the search and record one run per winner with params and metrics.
+
+    ``out`` names the folder of a finished search to record instead of this input's default one.
+    """
     start = dt.datetime.now()
-    out = search_results(spark, folder, refresh=refresh)
+    out = out or search_results(spark, folder, refresh=refresh)
     best = spark.read.parquet(f"{out}/best").collect()
     for row in best:
         params = dict(row["best_params"])
         params["test_size"] = TEST_SIZE
-        run_id = new_run_id()
+        run_id = new_run_id(store["runs"], spark)
         model_location = f"{out}/models/{row['model']}"
         end = dt.datetime.now()
         log_run(store["runs"], spark, EXPERIMENT, row["model"], start, end, "FINISHED", model_location, run_id)
@@ -418,7 +435,7 @@ def log_params_query(spark: SparkSession, folder: str) -> DataFrame:
     best = {r["model"]: r for r in best_model(spark, folder).collect()}
     params = {k: v for k, v in dict(best[FOREST_RUN]["best_params"]).items()}
     params["test_size"] = TEST_SIZE
-    log_params(store["params"], spark, new_run_id(), params)
+    log_params(store["params"], spark, new_run_id(store["runs"], spark), params)
     return spark.read.parquet(store["params"]).select("run_id", "key", "value")
 
 
@@ -427,5 +444,5 @@ def log_metrics_query(spark: SparkSession, folder: str) -> DataFrame:
     store = tracking_store(spark, folder)
     best = {r["model"]: r for r in best_model(spark, folder).collect()}
     row = best[FOREST_RUN]
-    log_metrics(store["metrics"], spark, new_run_id(), {"accuracy": row["accuracy"], "cv_best_score": row["cv_best_score"]})
+    log_metrics(store["metrics"], spark, new_run_id(store["runs"], spark), {"accuracy": row["accuracy"], "cv_best_score": row["cv_best_score"]})
     return spark.read.parquet(store["metrics"]).select("run_id", "key", "value", "step", "logged_at")

@@ -156,3 +156,17 @@ def test_small_search_ranks_refits_and_reloads(spark, tmp_path):
 
     model = PipelineModel.load(f"{out}/models/{tuning.LOGISTIC_RUN}")
     assert model.stages[0].stats["scaling"]
+    store = tuning.tracking_store(spark, folder)
+    tuning.record_comparison(spark, folder, store, out=out)
+    runs = spark.read.parquet(store["runs"]).where(F.col("experiment") == tuning.EXPERIMENT).collect()
+    assert sorted(r["run_name"] for r in runs) == sorted([tuning.FOREST_RUN, tuning.LOGISTIC_RUN])
+    rows = tuning._design(tuning.split_table(spark, folder))
+    for i, r in enumerate(runs):
+        in_memory = PipelineModel.load(r["model_path"])
+        a = in_memory.transform(rows).select("sample_id", "probability", "prediction").collect()
+        in_memory.write().overwrite().save(str(tmp_path / f"copy{i}"))
+        b = PipelineModel.load(str(tmp_path / f"copy{i}")).transform(rows.repartition(3))
+        b = {x["sample_id"]: x for x in b.select("sample_id", "probability", "prediction").collect()}
+        for x in a:
+            assert x["prediction"] == b[x["sample_id"]]["prediction"]
+            assert abs(x["probability"][1] - b[x["sample_id"]]["probability"][1]) < 1e-12
