@@ -19,6 +19,17 @@ def read_feed(spark: SparkSession, source: str, schema: T.StructType, pattern: s
     return reader.parquet(source)
 
 
+def table_feed(folder: str, name: str) -> tuple[str, str | None]:
+    """Where to stream table ``name`` of ``folder`` from: its own directory when the table
+    is stored as one, else the folder with a file-name filter for the single file."""
+    import os
+
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if "://" not in path and os.path.isdir(path):
+        return path, None
+    return folder, f"{name}.parquet"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -57,7 +68,8 @@ def dedup_labs_stream(spark: SparkSession, source: str, out: str, checkpoint: st
 def lab_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The lab feed of ``folder`` deduplicated as a stream; returns the passed rows."""
     base = fresh_path(spark, "streams", "lab_dedup")
-    dedup_labs_stream(spark, folder, f"{base}/table", f"{base}/checkpoint", pattern="lab_results.parquet")
+    source, pattern = table_feed(folder, "lab_results")
+    dedup_labs_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
     return spark.read.schema(LABS_SCHEMA).parquet(f"{base}/table")
 
 
@@ -90,7 +102,8 @@ def contact_counts_stream(spark: SparkSession, source: str, out: str, checkpoint
 def contact_stream_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Contact counts per patient maintained from the contact feed of ``folder``."""
     base = fresh_path(spark, "streams", "contact_counts")
-    contact_counts_stream(spark, folder, f"{base}/table", f"{base}/checkpoint", pattern="patient_contacts.parquet")
+    source, pattern = table_feed(folder, "patient_contacts")
+    contact_counts_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
     return spark.read.parquet(f"{base}/table")
 
 
@@ -134,7 +147,8 @@ def lab_stream_alc_features(spark: SparkSession, folder: str) -> DataFrame:
     """ALC features of registered patients maintained from the lab feed of ``folder``."""
     base = fresh_path(spark, "streams", "alc_features")
     subjects = read_table(spark, folder, "cancer_registry")
-    alc_features_stream(spark, folder, subjects, f"{base}/table", f"{base}/checkpoint", pattern="lab_results.parquet")
+    source, pattern = table_feed(folder, "lab_results")
+    alc_features_stream(spark, source, subjects, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
     return spark.read.parquet(f"{base}/table").select("patient_id", "alc_max", "alc_min", "alc_antal_proever")
 
 
@@ -183,7 +197,8 @@ def monthly_alc_stream(spark: SparkSession, source: str, out: str, checkpoint: s
 def lab_monthly_alc_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Completed monthly ALC summaries from the lab feed of ``folder``."""
     base = fresh_path(spark, "streams", "monthly_alc")
-    monthly_alc_stream(spark, folder, f"{base}/table", f"{base}/checkpoint", pattern="lab_results.parquet")
+    source, pattern = table_feed(folder, "lab_results")
+    monthly_alc_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
     return spark.read.parquet(f"{base}/table").select(
         F.col("sample_month").cast("timestamp_ntz").alias("sample_month"), "n_results", "n_values", "mean_result"
     )
