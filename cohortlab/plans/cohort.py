@@ -398,3 +398,21 @@ def marker_values(spark: SparkSession, folder: str) -> DataFrame:
     """All lab rows with NaN results as NULL, for distribution summaries."""
     labs = read_table(spark, folder, "lab_results")
     return labs.withColumn("resultat", clean_double("resultat"))
+
+
+def harmonised_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table with analyte codes compared after trimming blanks and upper-casing.
+
+    Results delivered as ' NPU02636' or 'npu02636' then count as lymphocyte results; rows
+    that become identical once their code is written the same way count once.
+    """
+    subjects, contacts, labs = read_cohort(spark, folder)
+    canonical = labs.withColumn("analyse_kode", F.upper(F.trim(F.col("analyse_kode"))))
+    return ops.feature_matrix(subjects, contacts, canonical)
+
+
+HARMONISED_FEATURE_MATRIX_SQL = FEATURE_MATRIX_SQL.replace(
+    "FROM lab_results WHERE analyse_kode = 'NPU02636'",
+    "FROM (SELECT patient_id, proevedato, upper(trim(analyse_kode)) AS analyse_kode, analyse_navn, resultat, enhed, "
+    "modtaget FROM lab_results) WHERE analyse_kode = 'NPU02636'",
+)

@@ -23,6 +23,7 @@ CASES = [
     (cohort.distinct_analytes, cohort.DISTINCT_ANALYTES_SQL, True),
     (cohort.orphan_rows, cohort.ORPHAN_ROWS_SQL, False),
     (cohort.dedup_lab_results, cohort.DEDUP_LAB_RESULTS_SQL, False),
+    (cohort.harmonised_feature_matrix, cohort.HARMONISED_FEATURE_MATRIX_SQL, False),
 ]
 
 
