@@ -88,4 +88,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     from each other what stands at the same place.
     """
     method = repeats.Method(width, _units, _samples(width), within=True)
-    return repeats.with_marks(docs, method).mapInArrow(_kept(method), "doc_id long, n_words long, n_removed long, kept string")
+    marked, method = repeats.with_marks(docs, method)
+    return marked.mapInArrow(_kept(method), "doc_id long, n_words long, n_removed long, kept string")

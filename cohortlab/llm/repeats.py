@@ -17,7 +17,7 @@ row for each batch, not for each text. The number of buckets follows the size of
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from cohortlab.llm import arrays
 from cohortlab.llm.tables import stored
 
-#: Bytes of text for each bucket of codes.
+#: Bytes of text for each bucket of codes, and for each set of rows that a task ships.
 BUCKET_BYTES = 16 << 20
+SHIPPED_BYTES = 8 << 20
 _ANCHOR_BITS = 28
 _TAG_BITS = 14
 _PLACE_BITS = 62 - _TAG_BITS
@@ -49,13 +50,14 @@ class Method:
 
     ``units`` turns bytes and text offsets into a value for each unit and unit offsets;
     ``samples`` turns those into :class:`Samples`. ``within``: earlier windows of the same
-    document count too.
+    document count too. ``tagged``: some ids repeat, so places also name the text.
     """
 
     width: int
     units: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     samples: Callable[[np.ndarray, np.ndarray], Samples]
     within: bool
+    tagged: bool = True
 
 
 def _firsts(codes: np.ndarray, ids: np.ndarray, places: np.ndarray, within: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -139,21 +141,24 @@ def _settle(within: bool, buckets: int, anchored: bool):
         ids, places = ids[order], places[order]
         marks = [(ids[later], places[later] * 2)]
         if anchored:
-            left = ~later
-            if bucket < buckets:
-                anchors = codes[order] >> np.uint64(64 - _ANCHOR_BITS)
+            # an anchor whose surroundings are the same everywhere is settled by its first place
+            left = np.flatnonzero(~later)
+            if bucket < buckets and len(left):
+                anchors, own = codes[order][left] >> np.uint64(64 - _ANCHOR_BITS), ids[left]
                 starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
                 sizes = np.diff([*starts, len(anchors)])
-                several = sizes > 1 if within else np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
-                left &= np.repeat(several, sizes)
+                several = sizes > 1 if within else np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
+                left = left[np.repeat(several, sizes)]
             marks.append((ids[left], places[left] * 2 + 1))
         return pa.table([np.concatenate([m[k] for m in marks]) for k in (0, 1)], schema=_MARKS)
 
     return run
 
 
-def _tags(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _tags(method: Method, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A few bits of each text, which keep apart texts that share an id."""
+    if not method.tagged:
+        return np.zeros(len(offsets) - 1, np.int64)
     found = arrays.span_hashes(data, offsets[:-1], offsets[1:])
     return (found >> np.uint64(64 - _TAG_BITS)).astype(np.int64) << _PLACE_BITS
 
@@ -170,7 +175,7 @@ def _sampled(method: Method, buckets: int):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = arrays.text_bytes(batch.column(1))
-            found = []
+            found, size = [], 0
             for low, high, part, places in arrays.pieces(data, offsets):
                 values, units = method.units(part, places)
                 samples = method.samples(values, units)
@@ -178,9 +183,11 @@ def _sampled(method: Method, buckets: int):
                 context = arrays.run_hashes(values, samples.first, samples.last + method.width)
                 code = samples.anchor >> np.uint64(64 - _ANCHOR_BITS) << np.uint64(64 - _ANCHOR_BITS)
                 code |= context >> np.uint64(_ANCHOR_BITS)
-                found.append((code, ids[low:high][text], _tags(part, places)[text] + number, samples.anchor))
-            if found:
-                yield from _shipped(*(np.concatenate([x[k] for x in found]) for k in range(4)), buckets, method.within)
+                found.append((code, ids[low:high][text], _tags(method, part, places)[text] + number, samples.anchor))
+                size += len(part)
+                if size >= SHIPPED_BYTES or high == len(ids):
+                    yield from _shipped(*(np.concatenate([x[k] for x in found]) for k in range(4)), buckets, method.within)
+                    found, size = [], 0
 
     return run
 
@@ -190,7 +197,7 @@ def window_marks(method: Method, part: np.ndarray, places: np.ndarray, marks: li
     values, units = method.units(part, places)
     samples = method.samples(values, units)
     before = np.searchsorted(samples.first, units[:-1], "left")
-    tags = _tags(part, places)
+    tags = _tags(method, part, places)
     size = len(values) + 1
     change = np.zeros((2, size + 1), np.int32)
     single = [np.zeros(0, np.int64)]
@@ -227,24 +234,27 @@ def _opened(method: Method, buckets: int):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = arrays.text_bytes(batch.column(1))
-            marks, found = mark_lists(batch.column(2)), []
+            marks, found, size = mark_lists(batch.column(2)), [], 0
             for low, high, part, places in arrays.pieces(data, offsets):
                 values, units, _, left = window_marks(method, part, places, marks[low:high])
                 at = np.flatnonzero(left)
                 text = np.searchsorted(units, at, "right") - 1
                 codes = arrays.mixed(arrays.window_hashes(values, method.width)[at])
-                found.append((codes, ids[low:high][text], _tags(part, places)[text] + at - units[text]))
-            if found:
-                yield from _shipped(*(np.concatenate([x[k] for x in found]) for k in range(3)), None, buckets, method.within)
+                found.append((codes, ids[low:high][text], _tags(method, part, places)[text] + at - units[text]))
+                size += len(part)
+                if size >= SHIPPED_BYTES or high == len(ids):
+                    yield from _shipped(*(np.concatenate([x[k] for x in found]) for k in range(3)), None, buckets, method.within)
+                    found, size = [], 0
 
     return run
 
 
-def with_marks(docs: DataFrame, method: Method) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) and ``marks``, an array that :func:`window_marks` reads."""
+def with_marks(docs: DataFrame, method: Method) -> tuple[DataFrame, Method]:
+    """``docs`` (``doc_id``, ``text``) and ``marks``, an array that :func:`window_marks` reads with the returned method."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null")
+    method = replace(method, tagged=bool(texts.groupBy("id").count().where("count > 1").take(1)))
     kind = "id long, mark long"
     first = texts.mapInArrow(_sampled(method, buckets), _PACKED).groupBy("bucket").applyInArrow(_settle(method.within, buckets, True), kind)
     first = stored(first, "repeat-marks")
@@ -258,5 +268,7 @@ def with_marks(docs: DataFrame, method: Method) -> DataFrame:
         .applyInArrow(_settle(method.within, buckets, False), kind)
     )
     both = first.where("mark % 2 = 0").unionAll(second.select("id", F.bitwise_not("mark").alias("mark")))
-    marks = both.groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("mark").alias("marks"))
-    return docs.select("doc_id", "text").join(marks, "doc_id", "left")
+    marks = both.groupBy("id").agg(F.collect_list("mark").alias("marks"))
+    # the same shuffle of the texts by id serves this join and the one above
+    alone = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("marks"))
+    return texts.join(marks, "id", "left").select(F.col("id").alias("doc_id"), "text", "marks").unionAll(alone), method

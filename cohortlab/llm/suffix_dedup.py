@@ -93,6 +93,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     that share an id don't take from each other.
     """
     method = repeats.Method(width, _units, _samples(width), within=False)
-    return repeats.with_marks(docs, method).mapInArrow(
+    marked, method = repeats.with_marks(docs, method)
+    return marked.mapInArrow(
         _kept(method), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
