@@ -105,8 +105,8 @@ def _shipped(
     """What other batches must see of a batch, and under negative buckets what it settles itself.
 
     Entries meet in the bucket of their anchor. Where several documents of the batch share
-    an anchor, only one goes there to tell the others; all go to buckets by their codes
-    (numbered from ``buckets``), so no common anchor fills a bucket.
+    an anchor, only two of them go there, to tell others of different surroundings; all go to
+    buckets by their codes (numbered from ``buckets``), so no common anchor fills a bucket.
     """
     order, later = _firsts(codes, ids, places, within)
     done, rest = order[later], order[~later]
@@ -119,7 +119,7 @@ def _shipped(
     ends = np.append(starts[1:], len(rest))
     several = ends - starts > 1 if within else ids[rest[starts]] != ids[rest[ends - 1]]
     common = rest[np.repeat(several, ends - starts)]
-    single = np.concatenate([rest[np.repeat(~several, ends - starts)], rest[starts[several]]])
+    single = np.concatenate([rest[np.repeat(~several, ends - starts)], rest[starts[several]], rest[ends[several] - 1]])
     for at, bucket in ((single, anchors[single] % np.uint64(buckets)), (common, codes[common] % np.uint64(buckets) + np.uint64(buckets))):
         yield _packed(codes[at], ids[at], places[at], bucket.astype(np.int64))
 
@@ -128,7 +128,7 @@ _PACKED = "bucket long, codes binary, ids binary, places binary"
 _MARKS = pa.schema([("id", pa.int64()), ("mark", pa.int64())])
 
 
-def _settle(within: bool, buckets: int, anchored: bool):
+def _settle(method: Method, buckets: int, anchored: bool):
     """Marks of one bucket: place * 2 for a settled entry, + 1 for one whose windows are open."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -137,7 +137,7 @@ def _settle(within: bool, buckets: int, anchored: bool):
         if bucket < 0:
             return pa.table([ids, places * 2], schema=_MARKS)
         codes = np.frombuffer(b"".join(table["codes"].to_pylist()), np.uint64)
-        order, later = _firsts(codes, ids, places, within)
+        order, later = _firsts(codes, ids, places, method.within)
         ids, places = ids[order], places[order]
         marks = [(ids[later], places[later] * 2)]
         if anchored:
@@ -147,7 +147,9 @@ def _settle(within: bool, buckets: int, anchored: bool):
                 anchors, own = codes[order][left] >> np.uint64(64 - _ANCHOR_BITS), ids[left]
                 starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
                 sizes = np.diff([*starts, len(anchors)])
-                several = sizes > 1 if within else np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
+                several = sizes > 1
+                if not method.within and not method.tagged:
+                    several = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
                 left = left[np.repeat(several, sizes)]
             marks.append((ids[left], places[left] * 2 + 1))
         return pa.table([np.concatenate([m[k] for m in marks]) for k in (0, 1)], schema=_MARKS)
@@ -256,7 +258,7 @@ def with_marks(docs: DataFrame, method: Method) -> tuple[DataFrame, Method]:
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null")
     method = replace(method, tagged=bool(texts.groupBy("id").count().where("count > 1").take(1)))
     kind = "id long, mark long"
-    first = texts.mapInArrow(_sampled(method, buckets), _PACKED).groupBy("bucket").applyInArrow(_settle(method.within, buckets, True), kind)
+    first = texts.mapInArrow(_sampled(method, buckets), _PACKED).groupBy("bucket").applyInArrow(_settle(method, buckets, True), kind)
     first = stored(first, "repeat-marks")
     gathered = first.groupBy("id").agg(F.collect_list("mark").alias("marks"))
     left = gathered.where(F.exists("marks", lambda m: m % 2 == 1))
@@ -265,7 +267,7 @@ def with_marks(docs: DataFrame, method: Method) -> tuple[DataFrame, Method]:
         .select("id", "text", "marks")
         .mapInArrow(_opened(method, buckets), _PACKED)
         .groupBy("bucket")
-        .applyInArrow(_settle(method.within, buckets, False), kind)
+        .applyInArrow(_settle(method, buckets, False), kind)
     )
     both = first.where("mark % 2 = 0").unionAll(second.select("id", F.bitwise_not("mark").alias("mark")))
     marks = both.groupBy("id").agg(F.collect_list("mark").alias("marks"))
