@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.session import fresh_path, work_path
-from cohortlab.sources.tables import write_table
+from cohortlab.sources.tables import list_files, table_path, write_table
 
 
 def materialize(spark: SparkSession, df: DataFrame, *name: str) -> DataFrame:
@@ -39,21 +40,18 @@ def code_fingerprint() -> str:
 
 
 def input_signature(folder: str, names: list[str], *params: object) -> str:
-    """A short key for cached results: the code, the input folder, its files' sizes and
-    times, and ``params``. For folders that are not on a local file system only the path
-    is used.
+    """A short key for stored results: the code, ``params``, and path, size and time of each input file.
+
+    Spark lists the files, so changed inputs are noticed on any storage it can read.
     """
     import hashlib
-    import os
 
-    parts = [code_fingerprint(), os.path.abspath(folder) if "://" not in folder else folder]
+    spark = SparkSession.active()
+    parts = [code_fingerprint()]
     for name in names:
-        path = os.path.join(folder, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(name)
+        files = list_files(spark, table_path(folder, name))
+        total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+        parts.append(f"{name}:{tuple(total.first())}")
     parts += [repr(p) for p in params]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 

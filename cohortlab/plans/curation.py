@@ -136,9 +136,18 @@ class FeatureRefresher:
             return -1
         return -1 if latest is None else int(latest)
 
-    def _publish(self, features: DataFrame, version: int) -> None:
+    def _applied(self, batch_id: int) -> bool:
+        """Whether a published version holds the delivery."""
+        try:
+            return bool(self.spark.read.parquet(self.versions_path).where(F.col("batch_id") == batch_id).take(1))
+        except AnalysisException:
+            return False
+
+    def _publish(self, features: DataFrame, version: int, batch_id: int) -> None:
+        """Write a version, then record it with its delivery: a stop in between loses neither."""
         write_table(features, self._features_path(version))
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self.versions_path)
+        row = self.spark.createDataFrame([(version, batch_id)], "version long, batch_id long")
+        row.write.mode("append").parquet(self.versions_path)
 
     def current(self) -> DataFrame:
         return self.spark.read.parquet(self._features_path(self.version))
@@ -152,14 +161,18 @@ class FeatureRefresher:
         features = ops.feature_matrix(
             self.subjects, self.contacts.rows().select(*ops.CONTACT_COLUMNS), self.labs.rows().select(*ops.LAB_COLUMNS)
         )
-        self._publish(features, 0)
+        self._publish(features, 0, 0)
 
     def apply(self, batch_id: int, contacts: DataFrame, labs: DataFrame) -> bool:
-        """Store one delivery and refresh the patients it touches; False if it was applied before."""
-        new_c = self.contacts.append(batch_id, contacts)
-        new_l = self.labs.append(batch_id, labs)
-        if not (new_c or new_l):
+        """Store one delivery and refresh the patients it touches; False if it was applied before.
+
+        A delivery counts as applied once its features are published, so a run that stopped
+        after storing the rows is taken up again.
+        """
+        if self._applied(batch_id):
             return False
+        self.contacts.append(batch_id, contacts)
+        self.labs.append(batch_id, labs)
         touched_path = f"{self.path}/touched/{batch_id}"
         ids = contacts.select("patient_id").unionByName(labs.select("patient_id")).where(F.col("patient_id").isNotNull())
         write_table(ids.distinct(), touched_path)
@@ -174,7 +187,7 @@ class FeatureRefresher:
         )
         version = self.version
         kept = self.current().join(touched, "patient_id", "left_anti")
-        self._publish(kept.unionByName(recomputed), version + 1)
+        self._publish(kept.unionByName(recomputed), version + 1, batch_id)
         return True
 
 

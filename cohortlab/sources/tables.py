@@ -89,6 +89,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the file at ``path`` or of all files below it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "length", "modificationTime")
+
+
 def read_table(spark: SparkSession, folder: str, name: str, declared: bool = True) -> DataFrame:
     """Read one table of ``folder``; with ``declared`` the schema above is imposed.
 

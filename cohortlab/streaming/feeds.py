@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cohortlab.operators import cohort as ops
 from cohortlab.session import fresh_path
-from cohortlab.sources.tables import CONTACTS_SCHEMA, LABS_SCHEMA, read_table, write_table
+from cohortlab.sources.tables import CONTACTS_SCHEMA, LABS_SCHEMA, list_files, read_table, table_path, write_table
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, pattern: str | None = None, max_files: int = 1) -> DataFrame:
@@ -21,13 +21,14 @@ def read_feed(spark: SparkSession, source: str, schema: T.StructType, pattern: s
 
 def table_feed(folder: str, name: str) -> tuple[str, str | None]:
     """Where to stream table ``name`` of ``folder`` from: its own directory when the table
-    is stored as one, else the folder with a file-name filter for the single file."""
-    import os
-
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    if "://" not in path and os.path.isdir(path):
-        return path, None
-    return folder, f"{name}.parquet"
+    is stored as one, else the folder with a file-name filter for the single file.
+
+    Spark lists the files, so this holds for any storage it can read."""
+    path = table_path(folder, name)
+    found = list_files(SparkSession.active(), path).select("path").first()
+    if found is not None and found["path"].endswith(f"/{name}.parquet"):
+        return folder, f"{name}.parquet"
+    return path, None
 
 
 def _run(query) -> None:
