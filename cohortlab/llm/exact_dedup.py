@@ -26,7 +26,8 @@ def spaceless(text: Column) -> Column:
 def add_documents(docs: DataFrame, index: str, path: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Deduplicate ``docs`` (``doc_id``, ``text``) against table ``index`` and add their new texts to it.
 
-    ``index`` is a table name; it is made on first use, at ``path`` if that is given.
+    ``index`` is a table name; it is made on first use, at ``path`` if
+    that is given, and keeps its number of ``buckets``.
     Returns for each row ``doc_id``, ``keep_id``, ``group_size`` (equal rows of this batch),
     ``kept``, ``text_sha256`` and ``row``, the row's ``monotonically_increasing_id``. Texts are equal when they differ in ASCII white space
     alone; null counts as empty. Of equal texts in a batch the one with most code points

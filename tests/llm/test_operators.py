@@ -1,0 +1,212 @@
+"""Corpus operators against brute-force versions on small rows made up for the tests."""
+
+import os
+import random
+import re
+import uuid
+import zlib
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+
+from cohortlab.llm import decontamination, exact_dedup, licenses, near_duplicates, packing, passage_dedup, quality
+from cohortlab.llm import suffix_dedup, token_counts, url_filter
+
+ODD = [(None, None), (None, "a b"), (1, None), (2, ""), (3, " \n "), (4, "x" * 200), (4, "x" * 200), (5, "é" * 30), (6, "a " * 100)]
+SCHEMA = "doc_id long, text string"
+
+
+def lowered(text):
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+
+
+def spaced_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def plain_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+
+
+def in_order(rows):
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+@pytest.fixture(scope="module")
+def rows():
+    rng = random.Random(3)
+    base = [" ".join(rng.choice("ab Cde f ghi é zz q".split()) for _ in range(120)) for _ in range(6)]
+    made = []
+    for k in range(7, 130):
+        text = "".join(b[a : a + rng.randrange(60, 260)] + rng.choice(" \n") for b in rng.sample(base, 2) for a in [rng.randrange(90)])
+        made.append((k, text))
+        if k % 5 == 0:
+            made.append((k + 1000, text.replace(" ", "  ", 3)))
+    return ODD + made
+
+
+@pytest.fixture(scope="module")
+def docs(spark, rows):
+    frame = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA + ", kept string")  # a column named like a result
+    return frame.repartition(3)
+
+
+def removed(sequence, first, place, width):
+    gone = [False] * len(sequence)
+    for p in range(len(sequence) - width + 1):
+        if first[sequence[p : p + width]] < place(p):
+            gone[p : p + width] = [True] * width
+    return gone
+
+
+def test_repeated_strings(rows, docs):
+    first = {}
+    for k, text in rows:
+        data = (text or "").encode()
+        for p in range(len(data) - 49 if k is not None else 0):
+            first[data[p : p + 50]] = min(k, first.get(data[p : p + 50], k))
+    want = []
+    for k, text in rows:
+        data = (text or "").encode()
+        gone = removed(data, first, lambda _, k=k: k, 50) if k is not None else [False] * len(data)
+        runs = len(re.findall("1+", "".join("01"[g] for g in gone)))
+        want.append((k, len(data), sum(gone), runs, bytes(b for b, g in zip(data, gone, strict=True) if not g)))
+    got = [(*r[:4], bytes(r[4])) for r in suffix_dedup.remove_repeated_strings(docs).collect()]
+    assert in_order(got) == in_order(want)
+
+
+def test_repeated_passages(rows, docs):
+    first = {}
+    for k, text in rows:
+        words = tuple(spaced_words(text))
+        for p in range(len(words) - 19 if k is not None else 0):
+            first[words[p : p + 20]] = min((k, p), first.get(words[p : p + 20], (k, p)))
+    want = []
+    for k, text in rows:
+        words = tuple(spaced_words(text))
+        gone = removed(words, first, lambda p, k=k: (k, p), 20) if k is not None else [False] * len(words)
+        want.append((k, len(words), sum(gone), " ".join(w for w, g in zip(words, gone, strict=True) if not g)))
+    assert in_order(passage_dedup.remove_repeated_passages(docs).collect()) == in_order(want)
+
+
+def test_near_duplicates(rows, docs):
+    sets, parent = defaultdict(list), {}
+    for k, text in rows:
+        words = spaced_words(lowered(text))
+        found = {tuple(words[p : p + 5]) for p in range(max(1, len(words) - 4))} if words else set()
+        sets[k].append(found)
+        parent[k] = k
+
+    def root(k):
+        while parent[k] != k:
+            k = parent[k]
+        return k
+
+    known = [(k, s[0]) for k, s in sets.items() if k is not None]
+    for n, (a, x) in enumerate(known):
+        for b, y in known[:n]:
+            if x and 100 * len(x & y) >= 75 * len(x | y):
+                low, high = sorted((root(a), root(b)))
+                parent[high] = low
+    for r in near_duplicates.near_duplicates(docs).collect():
+        assert r.component_id == (None if r.doc_id is None else root(r.doc_id))
+        assert r.kept == (r.doc_id == r.component_id)
+        assert r.n_shingles in {len(s) for s in sets[r.doc_id]}
+
+
+def test_benchmark_passages(spark, rows, docs):
+    items = [(1, rows[20][1][:90]), (2, "Zz, Q"), (3, None), (3, rows[30][1][10:80]), (4, "nowhere at all")]
+    windows = defaultdict(set)
+    for k, text in items:
+        words = tuple(plain_words(text))
+        for p in range(max(1, len(words) - 9) if words else 0):
+            windows[words[p : p + 10]].add(str(k))
+    want = []
+    for k, text in rows:
+        words, hit, found = tuple(plain_words(text)), set(), set()
+        for window, names in windows.items():
+            for p in range(len(words) - len(window) + 1):
+                if words[p : p + len(window)] == window:
+                    hit |= set(range(p, p + len(window)))
+                    found |= names
+        want.append((k, len(words), len(hit), sorted(found)))
+    got = decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert in_order(got.drop("longest").collect()) == in_order(want)
+
+
+def test_exact_copies_and_repeated_batches(spark, rows, docs, tmp_path):
+    name = f"digests_{uuid.uuid4().hex}"
+    found = exact_dedup.add_documents(docs, name, str(tmp_path / name), 4).drop("row").collect()
+    groups = defaultdict(list)
+    for k, text in rows:
+        groups["".join(spaced_words(text))].append((-len(text or ""), k is None, k or 0, k))
+    best = {k: min(g)[-1] for k, g in groups.items()}
+    assert Counter(r.keep_id for r in found) == Counter(best["".join(spaced_words(t))] for _, t in rows)
+    assert sum(r.kept for r in found) == len(groups)
+    assert in_order(exact_dedup.add_documents(docs, name, str(tmp_path / name), 4).drop("row").collect()) == in_order(found)
+    later = spark.createDataFrame([(9000, rows[12][1]), (9001, "something new")], SCHEMA)
+    assert {r.doc_id: r.kept for r in exact_dedup.add_documents(later, name, buckets=4).collect()} == {9000: False, 9001: True}
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_tokens_and_packing(spark, rows, name):
+    from tokenizers import Tokenizer
+
+    path = token_counts.tokenizer_path(name)
+    texts = [t for _, t in rows] + ["x <|endoftext|> y", "don't  stop", "a\n b", "é　a", "日本 語", "Ab,c . d " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA).repartition(3)
+    ids = [x.ids for x in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path).collect()} == dict(enumerate(map(len, ids)))
+    bins, pieces = defaultdict(list), defaultdict(list)
+    for r in packing.pack_documents(docs, path).collect():
+        bins[r.sequence_id].append((r.offset, r.length))
+        pieces[r.doc_id].append((r.start, r.length, r.ids_crc32))
+    for own in bins.values():
+        ends = np.cumsum([n for _, n in sorted(own)])
+        assert [a for a, _ in sorted(own)] == [0, *ends[:-1]] and ends[-1] <= 2048
+    for k, own in pieces.items():
+        whole = np.array([*ids[k], 0], "<u4")
+        assert sum(n for _, n, _ in own) == len(whole)
+        assert all(zlib.crc32(whole[a : a + n]) == c for a, n, c in own)
+
+
+def test_packing_plan_is_best_fit_decreasing():
+    rng = random.Random(1)
+    for _ in range(100):
+        lengths, rooms = [rng.randint(1, 30) for _ in range(rng.randrange(1, 200))], []
+        for n in sorted(lengths, reverse=True):
+            fits = [(r, k) for k, r in enumerate(rooms) if r >= n]
+            if fits:
+                rooms[min(fits)[1]] -= n
+            else:
+                rooms.append(30 - n)
+        plan = packing.packing_plan(Counter(lengths), 30)
+        assert max(b + (last - first) // each for _, first, last, b, each, _ in plan) + 1 == len(rooms)
+
+
+def test_licenses(spark):
+    quoted = licenses.TEMPLATES["bsd"]
+    texts = ["Under the MIT License, or GNU General Public License. mit license", f"Hello. {quoted.upper()} End", None, "apache", "mit"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).orderBy("doc_id").collect()
+    assert [(p.label, p.word) for p in found[0].phrases] == [("gpl", 5), ("mit", 2), ("mit", 9)]
+    assert [(s.label, s.first_word, s.share) for s in found[1].spans] == [("bsd", 1, 1.0)]
+    assert [r.n_words for r in found[2:]] == [0, 1, 1] and not any(r.phrases or r.spans for r in found[2:])
+
+
+def test_quality_on_held_out_labels(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    found = quality.resample(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
+    assert all(r.kept == (r.quality == 1) for r in found)
+    assert quality.resample(docs, labels, size=100).where("kept").count() == 100
+
+
+def test_urls(spark):
+    urls = ["https://A.example.org/es/1?q=a/b", "http://x.com/de/2#t", "http://x.com/fr/2", "no address", None, "s://example.org/en/12", "http://z.net/de/9"]
+    urls += [f"http://h{k}.com/{'de' if k % 2 else 'fr'}/{k}" for k in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in url_filter.judge(pages).collect()}
+    assert len(found) == len(urls)
+    assert [found[k].rule for k in range(7)] == ["example.org/es/", "com/de/", "com/fr/", None, None, "example.org/en/1", None]
+    assert (found[0].host, found[0].path, found[4].host) == ("a.example.org", "/es/1", "")
+    assert all(r.verdict in ("allow", "block") for r in found.values())
