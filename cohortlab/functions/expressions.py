@@ -137,18 +137,6 @@ def draw_int(u: Column, lo: int | Column, hi: int | Column) -> Column:
     return (lo_c + F.floor(u * (hi_c - lo_c))).cast("long")
 
 
-def draw_choice(u: Column, first: object, p_first: float, second: object) -> Column:
-    """``first`` with probability ``p_first``, else ``second``."""
-    return F.when(u < F.lit(p_first), F.lit(first)).otherwise(F.lit(second))
-
-
-def draw_uniform(u: Column, lo: float | Column, hi: float | Column) -> Column:
-    """Uniform real in ``[lo, hi)``."""
-    lo_c = F.lit(float(lo)) if not isinstance(lo, Column) else lo
-    hi_c = F.lit(float(hi)) if not isinstance(hi, Column) else hi
-    return lo_c + u * (hi_c - lo_c)
-
-
 def draw_normal(u1: Column, u2: Column, mean: float | Column, sd: float | Column) -> Column:
     """Gaussian draw from two independent uniforms (Box-Muller)."""
     z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)

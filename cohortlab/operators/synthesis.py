@@ -1,139 +1,68 @@
-"""Distributed synthesis of a linked cohort: subjects, their contacts and lab results.
+"""Synthetic cohorts drawn from a given one.
 
-Every random quantity is a keyed draw (``keyed_uniform``) on the subject number and,
-for visit-level values, the visit number, with one stream name per quantity. The
-tables therefore do not depend on partitioning, and generation is embarrassingly
-parallel: subjects come from ``spark.range``, visits from exploding a sequence per
-subject, and the two results of a visit from one ``inline`` of two structs, so no
-step shuffles or joins.
-
-Distributions (integer ranges include both ends):
-- index date 2015-01-01 plus 0-3,285 days; fast progression with probability 0.25;
-  age N(70, 9) clamped to 40-95 and truncated; sex M with probability 0.6, else K;
-  diagnosis code DC911.
-- visits: 2-14 for stable, 10-29 for fast subjects; each 0-1,799 days after the index
-  date, outpatient ('Ambulant'), contact id KONT- plus 100000-999998.
-- lymphocytes (ALC, NPU02636, 10^9/L): max(1, N(15, 5) + days * drift + N(0, 2)) with
-  drift U(0, 0.005) for stable and U(0.01, 0.05) for fast subjects, 2 decimals;
-  beta-2 microglobulin (NPU01358, mg/L): max(0.5, N(2.5, 0.5) + 0.05 * ALC), 2 decimals.
-- each result reaches the store 1-48 hours after sampling.
+Every synthetic subject follows a donor from the registry, so visit counts, gaps between
+visits and the course of results keep the joint distribution of the given tables. Ids are
+new, all dates of a subject move by the same number of weeks, and ages and results
+carry noise. Draws depend on the seed and the donor alone, never on the partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.expressions import (
-    add_days,
-    clip_int,
-    draw_choice,
-    draw_int,
-    draw_normal,
-    draw_uniform,
-    elapsed_days,
-    format_id,
-    keyed_uniform,
-    lower_bound,
-    round_value,
-)
-
-# Constants of the synthetic cohort.
-FIRST_INDEX_DATE = "2015-01-01 00:00:00"
-INDEX_DATE_SPAN_DAYS = 3286
-FOLLOW_UP_DAYS = 1800
-DIAGNOSIS_CODE = "DC911"
-CONTACT_TYPE = "Ambulant"
-ALC = ("NPU02636", "Lymfocytter [ALC]", "10^9/L")
-B2M = ("NPU01358", "Beta-2-mikroglobulin", "mg/L")
-
-
-def synth_subjects(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
-    """``n`` subjects with id, sex, age, index date, diagnosis code and outcome."""
-    ids = spark.range(1, n + 1, numPartitions=partitions) if partitions else spark.range(1, n + 1)
-
-    def u(stream: str):
-        return keyed_uniform(seed, stream, "id")
-
-    start = F.lit(FIRST_INDEX_DATE).cast("timestamp_ntz")
-    return ids.select(
-        "id",
-        format_id("SYNT-", F.col("id")).alias("patient_id"),
-        draw_choice(u("sex"), "M", 0.6, "K").alias("koen"),
-        clip_int(draw_normal(u("age1"), u("age2"), 70.0, 9.0), 40, 95).alias("alder_ved_diagnose"),
-        add_days(start, draw_int(u("index"), 0, INDEX_DATE_SPAN_DAYS)).alias("diagnosedato"),
-        F.lit(DIAGNOSIS_CODE).alias("icd10_primaer"),
-        F.when(u("outcome") < 0.25, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("progression_speed_latent"),
-    )
-
-
-def synth_visits(subjects: DataFrame, seed: int = 42) -> DataFrame:
-    """Each subject expanded into an outcome-dependent number of visits (internal columns kept)."""
-    fast = F.col("progression_speed_latent") == 1
-    n_visits = F.when(fast, draw_int(keyed_uniform(seed, "visits", "id"), 10, 30)).otherwise(
-        draw_int(keyed_uniform(seed, "visits", "id"), 2, 15)
-    )
-    expanded = subjects.withColumn("_n", n_visits).where(F.col("_n") > 0).withColumn(
-        "visit", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))
+from cohortlab.functions import expressions as ex
+from cohortlab.operators import validation as rules
+
+SHIFT_WEEKS = 26
+AGE_NOISE = 2
+RESULT_NOISE = 0.05
+#: Stored where a laboratory had no result.
+NO_RESULT = 99999.0
+
+
+def clean(df: DataFrame, table: str) -> DataFrame:
+    """The distinct rows of ``df`` that keep every rule of ``table``."""
+    return df.where(F.size(rules.broken_rules(rules.RULES[table]())) == 0).distinct()
+
+
+def draw_subjects(registry: DataFrame, seed: int) -> DataFrame:
+    """A synthetic subject for each valid patient, with ``donor`` and ``shift`` (days)."""
+    columns = [c for c in registry.columns if c != "patient_id"]
+    one = clean(registry, "cancer_registry").groupBy("patient_id").agg(F.min(F.struct(*columns)).alias("r"))
+    people = one.select(F.col("patient_id").alias("donor"), "r.*")
+    number = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), "donor")), 1, 15), 16, 10)
+    weeks = ex.draw_int(ex.keyed_uniform(seed, "shift", "donor"), -SHIFT_WEEKS, SHIFT_WEEKS + 1)
+    years = ex.draw_int(ex.keyed_uniform(seed, "age", "donor"), -AGE_NOISE, AGE_NOISE + 1)
+    return (
+        people.withColumn("patient_id", ex.format_id("SYNT-", number))
+        .withColumn("shift", (weeks * 7).cast("int"))
+        .withColumn("alder_ved_diagnose", ex.clip_int(F.col("alder_ved_diagnose") + years, 18, 120))
+        .withColumn("diagnosedato", ex.add_days("diagnosedato", F.col("shift")))
+        .select("donor", "shift", *registry.columns)
     )
 
-    def u(stream: str):
-        return keyed_uniform(seed, stream, "id", "visit")
 
-    return expanded.select(
-        "id",
-        "visit",
-        "patient_id",
-        "diagnosedato",
-        "progression_speed_latent",
-        F.concat(F.lit("KONT-"), draw_int(u("contact"), 100000, 999999).cast("string")).alias("dw_ek_kontakt"),
-        add_days("diagnosedato", draw_int(u("visit_day"), 0, FOLLOW_UP_DAYS)).alias("dato_ind"),
+def draw_contacts(contacts: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The donors' valid contacts as contacts of their synthetic subjects; notes become the diagnosis."""
+    own = subjects.select("patient_id", "donor", "shift", "icd10_primaer")
+    joined = clean(contacts, "patient_contacts").withColumnRenamed("patient_id", "donor").join(own, "donor")
+    return (
+        joined.withColumn("dato_ind", ex.add_days("dato_ind", F.col("shift")))
+        .withColumn("p_diagnose", F.col("icd10_primaer"))
+        .select(*contacts.columns)
     )
 
 
-def synth_contacts(visits: DataFrame) -> DataFrame:
-    """The contact table of the visits, ordered by subject and date within each partition."""
-    return visits.select(
-        "dw_ek_kontakt",
-        "patient_id",
-        "dato_ind",
-        F.lit(CONTACT_TYPE).alias("kontakttype"),
-        F.lit(DIAGNOSIS_CODE).alias("p_diagnose"),
+def draw_results(labs: DataFrame, subjects: DataFrame, seed: int) -> DataFrame:
+    """The donors' valid results, moved in time and with relative noise, never below zero."""
+    joined = clean(labs.where(F.col("resultat") != NO_RESULT), "lab_results").withColumnRenamed("patient_id", "donor")
+    joined = joined.join(subjects.select("patient_id", "donor", "shift"), "donor")
+    draw = lambda name: ex.keyed_uniform(seed, name, "donor", "proevedato", "analyse_kode")
+    noisy = F.col("resultat") * ex.draw_normal(draw("size"), draw("angle"), 1.0, RESULT_NOISE)
+    return (
+        joined.withColumn("resultat", ex.round_value(ex.lower_bound(noisy, 0.0), 2))
+        .withColumn("proevedato", ex.add_days("proevedato", F.col("shift")))
+        .withColumn("modtaget", ex.add_days("modtaget", F.col("shift")))
+        .select(*labs.columns)
     )
-
-
-def synth_measurements(visits: DataFrame, seed: int = 42) -> DataFrame:
-    """Two correlated results per visit on or after the index date: ALC, then B2M."""
-
-    def u(stream: str):
-        return keyed_uniform(seed, stream, "id", "visit")
-
-    fast = F.col("progression_speed_latent") == 1
-    days = elapsed_days("dato_ind", "diagnosedato")
-    drift = F.when(fast, draw_uniform(u("drift"), 0.01, 0.05)).otherwise(draw_uniform(u("drift"), 0.0, 0.005))
-    alc_raw = lower_bound(
-        draw_normal(u("alc1"), u("alc2"), 15.0, 5.0) + days * drift + draw_normal(u("noise1"), u("noise2"), 0.0, 2.0), 1.0
-    )
-    b2m_raw = lower_bound(draw_normal(u("b2m1"), u("b2m2"), 2.5, 0.5) + F.lit(0.05) * F.col("_alc"), 0.5)
-    base = visits.where(days >= 0).withColumn("_alc", alc_raw)
-
-    def result(code: tuple, value) -> F.Column:
-        return F.struct(
-            F.col("patient_id").alias("patient_id"),
-            F.col("dato_ind").alias("proevedato"),
-            F.lit(code[0]).alias("analyse_kode"),
-            F.lit(code[1]).alias("analyse_navn"),
-            round_value(value, 2).alias("resultat"),
-            F.lit(code[2]).alias("enhed"),
-            F.timestamp_add("HOUR", draw_int(u(f"arrival_{code[0]}"), 1, 49), F.col("dato_ind")).alias("modtaget"),
-        )
-
-    return base.select(F.inline(F.array(result(ALC, F.col("_alc")), result(B2M, b2m_raw))))
-
-
-def lookup_subjects(rows: DataFrame, subjects: DataFrame, key: str = "patient_id") -> None:
-    """Raise when any row of ``rows`` has no subject; rows are counted per key before the anti join."""
-    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    missing = per_key.join(subjects.select(key).distinct(), key, "left_anti").agg(F.sum("_n")).first()[0]
-    if missing:
-        raise ValueError(f"{missing} rows have no matching subject")

@@ -1,46 +1,41 @@
-"""Synthesis job: generate, validate and write a linked cohort as large as a given registry."""
+"""Synthesis job: a linked synthetic cohort drawn from a given one, written and validated."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import synthesis as gen
 from cohortlab.operators import validation as rules
 from cohortlab.session import fresh_path
-from cohortlab.sources.tables import read_table, write_table
+from cohortlab.sources.tables import read_cohort, table_path, write_table
 
 
-def synthesize_cohort(spark: SparkSession, n: int, out: str, seed: int = 42, require: bool = True) -> DataFrame:
-    """Write ``n`` synthetic subjects with their contacts and lab results below ``out``.
+def synthesize_cohort(spark: SparkSession, folder: str, out: str, seed: int = 42) -> DataFrame:
+    """Write a synthetic subject, with contacts and results, for each valid patient of ``folder`` below ``out``.
 
-    The written tables are validated with the registry rules; with ``require`` any
-    violation (or a contact or result without its subject) fails the job. Returns the
-    violation counts per table and rule, plus each table's row count.
+    Returns the violations of each rule and the row count of each written table; any
+    violation fails the job.
     """
-    subjects = gen.synth_subjects(spark, n, seed)
-    visits = gen.synth_visits(subjects, seed)
-    write_table(subjects.drop("id"), f"{out}/cancer_registry.parquet")
-    write_table(gen.synth_contacts(visits), f"{out}/patient_contacts.parquet")
-    write_table(gen.synth_measurements(visits, seed), f"{out}/lab_results.parquet")
-    written = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in rules.RULES}
-    gen.lookup_subjects(written["patient_contacts"], written["cancer_registry"])
+    registry, contacts, labs = read_cohort(spark, folder)
+    write_table(gen.draw_subjects(registry, seed), f"{out}/donors")
+    subjects = spark.read.parquet(f"{out}/donors")
+    write_table(subjects.drop("donor", "shift"), table_path(out, "cancer_registry"))
+    write_table(gen.draw_contacts(contacts, subjects), table_path(out, "patient_contacts"))
+    write_table(gen.draw_results(labs, subjects, seed), table_path(out, "lab_results"))
     parts = []
-    for name, df in written.items():
+    for name in rules.RULES:
+        df = spark.read.parquet(table_path(out, name))
         counts = rules.count_violations(df, rules.RULES[name]()).select(F.lit(name).alias("table_name"), "rule", "violations")
-        size = df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("table_name"), F.lit("rows").alias("rule"), "violations"
-        )
-        parts += [counts, size]
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    if require:
-        rules.require_valid(out_df.where(F.col("rule") != "rows"))
-    return out_df
+        size = df.agg(F.count("*").alias("violations"))
+        parts += [counts, size.select(F.lit(name).alias("table_name"), F.lit("rows").alias("rule"), "violations")]
+    found = reduce(DataFrame.unionByName, parts)
+    rules.require_valid(found.where("rule != 'rows'"))
+    return found
 
 
 def cohort_synthesis(spark: SparkSession, folder: str) -> DataFrame:
-    """A synthetic cohort with as many subjects as the registry of ``folder`` holds patients."""
-    n = read_table(spark, folder, "cancer_registry").select("patient_id").distinct().count()
-    return synthesize_cohort(spark, n, fresh_path(spark, "synthetic_cohort"))
+    """A synthetic cohort after the tables of ``folder``, in a new shared folder."""
+    return synthesize_cohort(spark, folder, fresh_path(spark, "synthetic_cohort"))

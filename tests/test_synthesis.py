@@ -1,53 +1,28 @@
-"""Synthetic cohort: valid, independent of partitioning, with the planted signal."""
+"""Synthetic cohort: valid, linked, independent of partitioning and close to its source."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators import cohort as ops
-from cohortlab.operators import metrics
 from cohortlab.operators import synthesis as gen
 from cohortlab.plans.synthesis import synthesize_cohort
 
 
-def test_partitioning_does_not_change_the_tables(spark):
-    a = gen.synth_subjects(spark, 500, partitions=1)
-    b = gen.synth_subjects(spark, 500, partitions=7)
-    assert a.exceptAll(b).count() == 0
-    va = gen.synth_measurements(gen.synth_visits(a))
-    vb = gen.synth_measurements(gen.synth_visits(b))
-    assert va.exceptAll(vb).count() == 0 and va.count() == vb.count()
-
-
-def test_synthetic_cohort_is_valid_and_carries_the_signal(spark, tmp_path):
-    out = str(tmp_path / "cohort")
-    counts = {(r["table_name"], r["rule"]): r["violations"] for r in synthesize_cohort(spark, 3000, out).collect()}
-    assert counts[("cancer_registry", "rows")] == 3000
-    subjects = spark.read.parquet(f"{out}/cancer_registry.parquet")
-    contacts = spark.read.parquet(f"{out}/patient_contacts.parquet")
-    labs = spark.read.parquet(f"{out}/lab_results.parquet")
-    assert subjects.where(F.col("patient_id") == "SYNT-00001").count() == 1
-    share = subjects.agg(F.avg("progression_speed_latent")).first()[0]
-    assert 0.2 < share < 0.3
-    visits = ops.visit_counts(contacts).join(subjects, "patient_id")
-    ranges = {r["progression_speed_latent"]: (r["lo"], r["hi"]) for r in visits.groupBy("progression_speed_latent").agg(
-        F.min("n_contacts").alias("lo"), F.max("n_contacts").alias("hi")).collect()}
-    assert ranges[0][0] >= 2 and ranges[0][1] <= 14 and ranges[1][0] >= 10 and ranges[1][1] <= 29
-    assert labs.count() == 2 * contacts.count()
-    fm = ops.feature_matrix(subjects, contacts, labs)
-    scored = fm.select(F.col("progression_speed_latent").alias("label"), F.col("alc_slope").alias("score"))
-    assert metrics.roc_auc(scored).first()["auc"] > 0.9
-
-
-def test_format_id_never_truncates(spark):
-    from cohortlab.functions.expressions import format_id
-
-    row = spark.range(1).select(format_id("SYNT-", F.lit(123456)).alias("a"), format_id("SYNT-", F.lit(7)).alias("b")).first()
-    assert (row["a"], row["b"]) == ("SYNT-123456", "SYNT-00007")
-
-
-def test_orphans_raise(spark):
-    # Made-up ids for the test.
-    subjects = spark.createDataFrame([("a",)], "patient_id string")
-    rows = spark.createDataFrame([("a",), ("b",)], "patient_id string")
-    with pytest.raises(ValueError):
-        gen.lookup_subjects(rows, subjects)
+def test_cohort_is_linked_and_keeps_the_distribution(spark, sf001, tmp_path):
+    counts = {(r["table_name"], r["rule"]): r["violations"] for r in synthesize_cohort(spark, sf001, str(tmp_path)).collect()}
+    read = lambda folder, name: spark.read.parquet(f"{folder}/{name}.parquet")
+    source = gen.clean(read(sf001, "cancer_registry"), "cancer_registry")
+    subjects = read(tmp_path, "cancer_registry")
+    assert counts[("cancer_registry", "rows")] == source.select("patient_id").distinct().count()
+    assert subjects.select("patient_id").distinct().count() == subjects.count()
+    assert subjects.join(source, "patient_id").count() == 0
+    for name in ("patient_contacts", "lab_results"):
+        assert 0 < counts[(name, "rows")]
+        assert read(tmp_path, name).join(subjects, "patient_id", "left_anti").count() == 0
+    mean = lambda df: df.where("analyse_kode = 'NPU02636' and resultat < 99999").agg(F.avg("resultat")).first()[0]
+    known = gen.clean(read(sf001, "lab_results"), "lab_results").join(source, "patient_id", "left_semi")
+    assert abs(mean(read(tmp_path, "lab_results")) / mean(known) - 1) < 0.02
+
+
+def test_partitioning_does_not_change_the_subjects(spark, sf001):
+    registry = spark.read.parquet(f"{sf001}/cancer_registry.parquet")
+    a, b = (gen.draw_subjects(registry.repartition(n), 1) for n in (1, 7))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
