@@ -18,8 +18,8 @@ import numpy as np
 from cohortlab.llm import arrays
 
 #: Distinct pieces that a worker remembers before it starts anew.
-MEMORY = 2_000_000
-PIECE_BYTES = 2 << 20
+MEMORY = 500_000
+PIECE_BYTES = 1 << 19
 
 _LETTER, _GRAPHIC, _MARK = (np.zeros(256, bool) for _ in range(3))
 _GRAPHIC[0x21:0x7F] = True
