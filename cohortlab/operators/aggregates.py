@@ -13,16 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def value_stats(value: str, prefix: str = "value") -> list[Column]:
-    """Maximum, minimum and count of the non-null values of ``value`` (NaN already NULL)."""
-    v = F.col(value)
-    return [
-        F.max(v).alias(f"{prefix}_max"),
-        F.min(v).alias(f"{prefix}_min"),
-        F.count(v).alias(f"n_{prefix}s" if prefix == "value" else f"{prefix}_count"),
-    ]
-
-
 def slope_parts(x: str, y: str) -> list[Column]:
     """Partial aggregates from which ``guarded_slope`` is computed."""
     missing = F.col(y).isNull() | F.col(x).isNull()
@@ -52,12 +42,6 @@ def guarded_slope() -> Column:
 SLOPE_PARTS = ["_n_rows", "_n_missing", "_x_min", "_x_max", "_slope"]
 
 
-def group_slope(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """Per group of ``keys``: the number of rows and the guarded slope of ``y`` on ``x``."""
-    out = df.groupBy(*keys).agg(*slope_parts(x, y))
-    return out.select(*keys, F.col("_n_rows").alias("n_rows"), guarded_slope().alias("slope"))
-
-
 def trend_line(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Ordinary least-squares line ``y = intercept + slope * x`` per group of ``by``.
 

@@ -33,8 +33,8 @@ def subject_rules() -> list[Rule]:
     return [
         *not_null_rules(cols),
         Rule("koen_in_set", F.col("koen").isin("M", "K")),
-        Rule("age_range", F.col("alder_ved_diagnose").between(18, 120)),
-        Rule("outcome_in_set", F.col("progression_speed_latent").isin(0, 1)),
+        Rule("age_range", F.col("alder_ved_diagnose").try_cast("bigint").between(18, 120)),
+        Rule("outcome_in_set", F.col("progression_speed_latent").try_cast("bigint").isin(0, 1)),
     ]
 
 

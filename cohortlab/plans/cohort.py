@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.expressions import clean_double, elapsed_days, prognosis_label
+from cohortlab.functions.expressions import elapsed_days, prognosis_label
 from cohortlab.operators import cohort as ops
 from cohortlab.operators.aggregates import guarded_slope, slope_parts
 from cohortlab.operators.joins import join_to_subjects
 from cohortlab.operators.ranking import bucketed_rank
-from cohortlab.plans.common import replace_table
+from cohortlab.plans.common import new_version
 from cohortlab.sources.tables import read_cohort, read_table
 
 # Shared DuckDB building blocks of the DuckDB SQL below: distinct registry rows,
@@ -121,7 +121,7 @@ SELECT patient_id, count(*) AS n_contacts FROM (SELECT DISTINCT * FROM patient_c
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The per-patient feature table, written as the current version and read back."""
     subjects, contacts, labs = read_cohort(spark, folder)
-    return replace_table(spark, ops.feature_matrix(subjects, contacts, labs), "feature_matrix")
+    return new_version(spark, ops.feature_matrix(subjects, contacts, labs), "feature_matrix")
 
 
 def _feature_matrix_ctes(horizon: int | None) -> str:
@@ -394,12 +394,6 @@ FROM lab_results GROUP BY ALL
 """
 
 
-def marker_values(spark: SparkSession, folder: str) -> DataFrame:
-    """All lab rows with NaN results as NULL, for distribution summaries."""
-    labs = read_table(spark, folder, "lab_results")
-    return labs.withColumn("resultat", clean_double("resultat"))
-
-
 def harmonised_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table with analyte codes compared after trimming blanks and upper-casing.
 

@@ -9,20 +9,12 @@ from cohortlab.session import fresh_path, work_path
 from cohortlab.sources.tables import list_files, table_path, write_table
 
 
-def materialize(spark: SparkSession, df: DataFrame, *name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared folder and read it back.
+def new_version(spark: SparkSession, df: DataFrame, *name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the named table and return it read back.
 
-    This cuts the lineage before iterative work such as model fitting: a lost executor
-    then re-reads the written table instead of recomputing the whole plan.
+    Each version has a folder of its own, so results that read an earlier one still work.
     """
-    path = fresh_path(spark, "scratch", *name)
-    write_table(df, path)
-    return spark.read.parquet(path)
-
-
-def replace_table(spark: SparkSession, df: DataFrame, *name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the current version of the named table and return it read back."""
-    path = work_path(spark, "tables", *name)
+    path = fresh_path(spark, "tables", *name)
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
 

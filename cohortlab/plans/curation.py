@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohort as ops
-from cohortlab.operators.joins import join_to_subjects
 from cohortlab.operators.upsert import BatchStore, latest_per_key
 from cohortlab.session import fresh_path, work_path
 from cohortlab.sources.tables import LABS_SCHEMA, read_cohort, read_table, write_table
@@ -92,20 +91,6 @@ def lab_results_upsert(spark: SparkSession, folder: str, n_batches: int = 4) ->
 
 # --- incremental feature refresh -------------------------------------------------------------
 
-# Largest set of subject ids sent to every task as a broadcast filter (a few tens of MB).
-MAX_BROADCAST_IDS = 2_000_000
-
-
-def restrict_to(rows: DataFrame, ids: DataFrame, n_ids: int, key: str = "patient_id") -> DataFrame:
-    """Rows whose ``key`` is in ``ids`` (distinct, ``n_ids`` of them).
-
-    A bounded id set is broadcast, so the rows are filtered where they are read, with
-    no shuffle and no skew; a larger one goes through the skew-safe subject join.
-    """
-    if n_ids <= MAX_BROADCAST_IDS:
-        return rows.join(F.broadcast(ids), key, "left_semi")
-    return join_to_subjects(rows, ids, key, "inner")
-
 
 class FeatureRefresher:
     """A stored feature table kept current as contact and lab deliveries arrive.
@@ -177,13 +162,12 @@ class FeatureRefresher:
         ids = contacts.select("patient_id").unionByName(labs.select("patient_id")).where(F.col("patient_id").isNotNull())
         write_table(ids.distinct(), touched_path)
         touched = self.spark.read.parquet(touched_path)
-        n_touched = touched.count()
         all_contacts = self.contacts.rows().select(*ops.CONTACT_COLUMNS)
         all_labs = self.labs.rows().select(*ops.LAB_COLUMNS)
         recomputed = ops.feature_matrix(
-            restrict_to(self.subjects, touched, n_touched),
-            restrict_to(all_contacts, touched, n_touched),
-            restrict_to(all_labs, touched, n_touched),
+            self.subjects.join(touched, "patient_id", "left_semi"),
+            all_contacts.join(touched, "patient_id", "left_semi"),
+            all_labs.join(touched, "patient_id", "left_semi"),
         )
         version = self.version
         kept = self.current().join(touched, "patient_id", "left_anti")
@@ -205,10 +189,17 @@ def incremental_feature_refresh(spark: SparkSession, folder: str, n_batches: int
 
 
 def lab_results_partitioned_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Write lab results partitioned by analyte code and summarise the folder read back."""
+    """Write lab results partitioned by analyte code and summarise the folder read back.
+
+    The folders are named by ``code_key``, the code after an underscore, and the files keep the
+    code itself: an empty folder name would read back as null. Rows are dealt by ranges of
+    code and patient, so a common code spreads over many tasks and each task writes few files.
+    """
     labs = read_table(spark, folder, "lab_results")
     path = work_path(spark, "tables", "lab_results_by_code")
-    write_table(labs, path, partition_by=["analyse_kode"])
+    keyed = labs.withColumn("code_key", F.concat(F.lit("_"), "analyse_kode"))
+    dealt = keyed.repartitionByRange("code_key", F.xxhash64("patient_id", "proevedato"))
+    write_table(dealt, path, partition_by=["code_key"])
     back = spark.read.schema(LABS_SCHEMA).parquet(path)
     v = F.nanvl(F.col("resultat"), F.lit(None).cast("double"))
     return back.groupBy("analyse_kode").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(v).alias("sum_resultat"))

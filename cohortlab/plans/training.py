@@ -28,7 +28,7 @@ from cohortlab.operators.preprocess import (
     learn_scaling,
 )
 from cohortlab.operators.splits import stratified_split as split_rows
-from cohortlab.plans.common import cached_table, input_signature
+from cohortlab.plans.common import cached_table, input_signature, new_version
 from cohortlab.session import work_path
 from cohortlab.sources.tables import read_cohort
 
@@ -107,17 +107,16 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Indicators of the training sex levels but the first, in long form; unseen levels fail."""
     filled = impute_mode(spark, folder)
     levels = learn_levels(_train(filled), CATEGORICAL)["koen"]
-    known = F.col("koen").isin(*levels)
+    unseen = filled.where(~F.coalesce(F.col("koen").isin(*levels), F.lit(False))).limit(1).count()
+    if unseen:
+        raise ValueError("a sex level was not seen in training")
     entries = [
         F.struct(F.lit(f"koen_{lv}").alias("feature"), (F.col("koen") == F.lit(lv)).cast("double").alias("value"))
         for lv in levels[1:]
     ]
-    checked = filled.withColumn(
-        "koen", F.when(known, F.col("koen")).otherwise(F.raise_error(F.lit("unseen sex level")).cast("string"))
-    )
     if not entries:
-        return checked.where(F.lit(False)).select("patient_id", "split", F.lit("").alias("feature"), F.lit(0.0).alias("value"))
-    return checked.select("patient_id", "split", F.explode(F.array(*entries)).alias("x")).select(
+        return filled.where(F.lit(False)).select("patient_id", "split", F.lit("").alias("feature"), F.lit(0.0).alias("value"))
+    return filled.select("patient_id", "split", F.explode(F.array(*entries)).alias("x")).select(
         "patient_id", "split", "x.feature", "x.value"
     )
 
@@ -301,7 +300,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score every scorable patient with each saved cohort model; write the scores table."""
     subjects, contacts, labs = read_cohort(spark, folder)
-    rows = scorable_rows(ops.feature_matrix(subjects, contacts, labs))
+    rows = new_version(spark, scorable_rows(ops.feature_matrix(subjects, contacts, labs)), "scorable")
     models = {name: PipelineModel.load(model_path(spark, folder, name)) for name in cohort_models(spark, folder)}
     scores = None
     for name, model in models.items():
@@ -311,9 +310,8 @@ def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
             positive_probability("probability").alias("probability"),
         ).withColumn("prediction", (F.col("probability") > 0.5).cast("long"))
         scores = s if scores is None else scores.unionByName(s)
-    path = work_path(spark, "tables", "scores")
-    scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model").parquet(path)
-    return spark.read.parquet(path).where(F.col("model").isin(*models)).select("patient_id", "model", "prediction", "probability")
+    written = new_version(spark, scores, "scores", partition_by=["model"])
+    return written.select("patient_id", "model", "prediction", "probability")
 
 
 # --- DuckDB SQL for the split and the learned preprocessing ----------------------------

@@ -54,15 +54,23 @@ def feature_columns(df: DataFrame, key: str = KEY, label: str = LABEL_COL) -> li
     return [c for c in df.columns if c not in (key, label)]
 
 
+def require_labels(df: DataFrame, label: str = LABEL_COL) -> None:
+    """Raise when a row's label is missing or not 0 or 1."""
+    y = F.col(label).try_cast("double")
+    bad = df.agg(F.count_if(~F.coalesce(y.isin(0.0, 1.0), F.lit(False)))).first()[0]
+    if bad:
+        raise ValueError(f"{label} must be 0 or 1; {bad} rows differ")
+
+
 def labelled_rows(df: DataFrame, key: str = KEY, label: str = LABEL_COL, features: list[str] | None = None) -> DataFrame:
     """Key, features as an array of doubles in the given order, and a 0/1 double label.
 
-    A row whose label is missing or not 0 or 1 makes the job fail.
+    A row whose label is missing or not 0 or 1 makes the job fail before anything is returned.
     """
+    require_labels(df, label)
     features = features or feature_columns(df, key, label)
-    y = F.col(label).cast("double")
-    checked = F.when(y.isin(0.0, 1.0), y).otherwise(F.raise_error(F.lit(f"{label} must be 0 or 1")).cast("double"))
-    return df.select(F.col(key), F.array(*[F.col(c).cast("double") for c in features]).alias("features"), checked.alias("label"))
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    return df.select(F.col(key), values.alias("features"), F.col(label).cast("double").alias("label"))
 
 
 def labelled_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +99,7 @@ def split_table(spark: SparkSession, folder: str) -> DataFrame:
 
     def build() -> DataFrame:
         raw = read_table(spark, folder, TABLE)
+        require_labels(raw)
         split = splits.random_split(raw, TEST_SIZE, SEED)
         train = split.where(F.col("split") == "train")
         folded = splits.stratified_folds(train, LABEL_COL, "_row_key", FOLDS, SEED)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import validation as rules
-from cohortlab.session import work_path
-from cohortlab.sources.tables import read_table, write_table
+from cohortlab.session import fresh_path
+from cohortlab.sources.tables import read_delivered, read_table, write_table
 
 
 def validate_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per subject rule, including whether the stored schema is exactly right."""
     stored = read_table(spark, folder, "cancer_registry", declared=False)
     schema_bad = rules.schema_violation(stored.schema)
-    counts = rules.count_violations(read_table(spark, folder, "cancer_registry"), rules.subject_rules())
+    counts = rules.count_violations(read_delivered(spark, folder, "cancer_registry"), rules.subject_rules())
     schema_row = spark.range(1).select(
         F.lit("schema").alias("rule"), F.lit(schema_bad).cast("long").alias("violations"), F.lit(schema_bad == 0).alias("valid")
     )
@@ -43,7 +43,7 @@ UNION ALL SELECT 'outcome_in_set', count(*) FILTER (WHERE progression_speed_late
 
 def validate_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per contact rule."""
-    return rules.count_violations(read_table(spark, folder, "patient_contacts"), rules.contact_rules())
+    return rules.count_violations(read_delivered(spark, folder, "patient_contacts"), rules.contact_rules())
 
 
 VALIDATE_CONTACTS_SQL = """
@@ -61,7 +61,7 @@ UNION ALL SELECT 'type_in_set', count(*) FILTER (WHERE kontakttype IS NULL OR ko
 
 def validate_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per measurement rule."""
-    return rules.count_violations(read_table(spark, folder, "lab_results"), rules.measurement_rules())
+    return rules.count_violations(read_delivered(spark, folder, "lab_results"), rules.measurement_rules())
 
 
 VALIDATE_MEASUREMENTS_SQL = """
@@ -80,7 +80,7 @@ INGEST_TABLES = ("cancer_registry", "patient_contacts", "lab_results")
 
 
 def ingest_validated(spark: SparkSession, folder: str, out: str, require: bool = False) -> DataFrame:
-    """Read the raw tables with declared schemas, split them into clean and quarantined rows.
+    """Read the declared columns of the raw tables and split them into clean and quarantined rows.
 
     Each table is written once to ``out/<table>``, partitioned by ``status``: ``clean``
     rows as delivered, ``quarantine`` rows with ``broken_rules``, the names of the rules
@@ -91,7 +91,7 @@ def ingest_validated(spark: SparkSession, folder: str, out: str, require: bool =
     for name in INGEST_TABLES:
         if name == "cancer_registry":
             schema_bad = rules.schema_violation(read_table(spark, folder, name, declared=False).schema)
-        df = read_table(spark, folder, name)
+        df = read_delivered(spark, folder, name)
         table_rules = rules.RULES[name]()
         marked = df.withColumn("broken_rules", rules.broken_rules(table_rules)).withColumn(
             "status", F.when(F.size("broken_rules") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -122,7 +122,7 @@ def ingest_validated(spark: SparkSession, folder: str, out: str, require: bool =
 
 def cohort_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validated ingest of the three cohort tables into the shared folder."""
-    return ingest_validated(spark, folder, work_path(spark, "tables", "ingest"))
+    return ingest_validated(spark, folder, fresh_path(spark, "tables", "ingest"))
 
 
 def canonical_code(c: str = "analyse_kode"):

@@ -7,6 +7,7 @@ Parquet scan without inferring anything from the files; a missing file raises at
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUBJECTS_SCHEMA = T.StructType(
@@ -106,6 +107,26 @@ def read_table(spark: SparkSession, folder: str, name: str, declared: bool = Tru
     return reader.parquet(path)
 
 
+def read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of ``folder`` with its declared columns, whatever types it was stored with.
+
+    A column stored with another type is read as text, so no value is lost before it is
+    checked; a missing column is null.
+    """
+    stored = read_table(spark, folder, name, declared=False)
+    found = {f.name: f.dataType for f in stored.schema.fields}
+    columns = []
+    for field in SCHEMAS[name].fields:
+        if field.name not in found:
+            column = F.lit(None).cast(field.dataType)
+        elif found[field.name] != field.dataType:
+            column = F.col(field.name).cast("string")
+        else:
+            column = F.col(field.name)
+        columns.append(column.alias(field.name))
+    return stored.select(*columns)
+
+
 def read_cohort(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The subjects, contacts and lab results tables of ``folder``."""
     return (
