@@ -23,14 +23,15 @@ def spaceless(text: Column) -> Column:
     return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), SPACES, F.coalesce(text, F.lit("")))
 
 
-def add_documents(docs: DataFrame, index: str, path: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+def add_documents(docs: DataFrame, index: str, path: str | None = None, buckets: int = BUCKETS, row: str | None = None) -> DataFrame:
     """Deduplicate ``docs`` (``doc_id``, ``text``) against table ``index`` and add their new texts to it.
 
     ``index`` is a table name; it is made on first use, at ``path`` if
     that is given, and keeps its number of ``buckets``.
     Returns for each row ``doc_id``, ``keep_id``, ``group_size`` (equal rows of this batch),
-    ``kept``, ``text_sha256`` and ``row``, the row's ``monotonically_increasing_id``. Texts are equal when they differ in ASCII white space
-    alone; null counts as empty. Of equal texts in a batch the one with most code points
+    ``kept``, ``text_sha256`` and ``row``, the value of the column that ``row`` names. To find the
+    rows of ``docs`` again, that column must be stored with them; without one, rows get numbers that
+    hold for this result alone. Texts are equal when they differ in ASCII white space alone; null counts as empty. Of equal texts in a batch the one with most code points
     stays, then the least id (a missing id last), then one of the repeated rows. A text that the
     index holds already is dropped for the earlier document; adding the same batch again
     gives the same decisions.
@@ -42,7 +43,7 @@ def add_documents(docs: DataFrame, index: str, path: str | None = None, buckets:
             "doc_id",
             F.unhex(F.sha2(spaceless(F.col("text")), 256)).alias("digest"),
             F.length(text).alias("points"),
-            F.monotonically_increasing_id().alias("row"),
+            (F.monotonically_increasing_id() if row is None else F.col(row)).alias("row"),
         ),
         "text-digests",
     )

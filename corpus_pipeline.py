@@ -32,8 +32,9 @@ def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def distinct_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of equal texts."""
     name = f"text_index_{uuid.uuid4().hex}"
-    kept = exact_dedup.add_documents(docs, name, fresh_path(spark, "llm", name)).where("kept").select("row")
-    found = _numbered(docs).withColumn("row", F.monotonically_increasing_id())  # as the operator numbers them
+    # written once: a second scan can be split in other ways and would number the rows anew
+    found = stored(_numbered(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    kept = exact_dedup.add_documents(found, name, fresh_path(spark, "llm", name), row="row").where("kept").select("row")
     return found.join(kept, "row", "left_semi").drop("row").toDF(*docs.columns)
 
 

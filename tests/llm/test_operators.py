@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cohortlab.llm import decontamination, exact_dedup, licenses, near_duplicates, packing, passage_dedup, quality
 from cohortlab.llm import suffix_dedup, token_counts, url_filter
 
@@ -149,6 +150,33 @@ def test_exact_copies_and_repeated_batches(spark, rows, docs, tmp_path):
     assert {r.doc_id: r.kept for r in exact_dedup.add_documents(later, name, buckets=4).collect()} == {9000: False, 9001: True}
 
 
+def test_distinct_text_when_a_later_scan_is_split_anew(spark, tmp_path):
+    texts = [(k, f"text {k % 40}") for k in range(120)]
+    spark.createDataFrame(texts, SCHEMA).repartition(12).write.parquet(str(tmp_path / "documents"))
+    docs, key = spark.read.parquet(str(tmp_path / "documents")), "spark.sql.files.maxPartitionBytes"
+    before, parts = spark.conf.get(key), docs.rdd.getNumPartitions()
+    found = corpus_pipeline.distinct_text(spark, docs, str(tmp_path))
+    try:
+        spark.conf.set(key, "4096")
+        assert spark.read.parquet(str(tmp_path / "documents")).rdd.getNumPartitions() != parts
+        assert in_order(found.collect()) == in_order(texts[:40])
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_pipeline(spark, tmp_path):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(12)]
+    rows = [*enumerate(texts), (20, texts[3]), (21, texts[4] + " end"), (22, "leaked " + texts[11])]
+    for name, made, schema in (
+        ("documents", rows, SCHEMA),
+        ("labels", [(0, 0)], "doc_id long, quality long"),  # without a good text all weigh the same and stay
+        ("benchmark", [(1, texts[11][:200])], "item_id long, text string"),
+    ):
+        spark.createDataFrame(made, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(11))
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_and_packing(spark, rows, name):
     from tokenizers import Tokenizer
