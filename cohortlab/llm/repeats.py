@@ -87,7 +87,7 @@ def _packed(codes: np.ndarray, ids: np.ndarray, places: np.ndarray, bucket: np.n
     order = np.lexsort((places, ids, bucket))
     bucket = bucket[order]
     starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else np.zeros(0, int)
-    rows = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)], strict=True)]
+    rows = np.split(order, starts[1:]) if len(order) else []
     return pa.RecordBatch.from_arrays(
         [
             pa.array(bucket[starts], pa.int64()),
@@ -138,19 +138,20 @@ def _settle(method: Method, buckets: int, anchored: bool):
             return pa.table([ids, places * 2], schema=_MARKS)
         codes = np.frombuffer(b"".join(table["codes"].to_pylist()), np.uint64)
         order, later = _firsts(codes, ids, places, method.within)
-        ids, places = ids[order], places[order]
+        codes, ids, places = codes[order], ids[order], places[order]
         marks = [(ids[later], places[later] * 2)]
         if anchored:
-            # an anchor whose surroundings are the same everywhere is settled by its first place
-            left = np.flatnonzero(~later)
-            if bucket < buckets and len(left):
-                anchors, own = codes[order][left] >> np.uint64(64 - _ANCHOR_BITS), ids[left]
+            left = ~later
+            if bucket < buckets and len(codes):
+                # an anchor whose surroundings are the same everywhere is settled by its first place;
+                # settled entries count too, as they can stand for others of their batch that are open
+                anchors = codes >> np.uint64(64 - _ANCHOR_BITS)
                 starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-                sizes = np.diff([*starts, len(anchors)])
-                several = sizes > 1
-                if not method.within and not method.tagged:
-                    several = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
-                left = left[np.repeat(several, sizes)]
+                ends = np.append(starts[1:], len(codes))
+                several = codes[starts] != codes[ends - 1]
+                if not method.within:
+                    several &= np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
+                left &= np.repeat(several, ends - starts)
             marks.append((ids[left], places[left] * 2 + 1))
         return pa.table([np.concatenate([m[k] for m in marks]) for k in (0, 1)], schema=_MARKS)
 

@@ -61,7 +61,7 @@ def removed(sequence, first, place, width):
     return gone
 
 
-def test_repeated_strings(rows, docs):
+def without_repeated_strings(rows):
     first = {}
     for k, text in rows:
         data = (text or "").encode()
@@ -73,8 +73,27 @@ def test_repeated_strings(rows, docs):
         gone = removed(data, first, lambda _, k=k: k, 50) if k is not None else [False] * len(data)
         runs = len(re.findall("1+", "".join("01"[g] for g in gone)))
         want.append((k, len(data), sum(gone), runs, bytes(b for b, g in zip(data, gone, strict=True) if not g)))
+    return want
+
+
+def test_repeated_strings(rows, docs):
+    got = [(*r[:4], bytes(r[4])) for r in suffix_dedup.remove_repeated_strings(docs).collect()]
+    assert in_order(got) == in_order(without_repeated_strings(rows))
+
+
+def test_repeated_strings_with_an_anchor_in_several_surroundings(spark):
+    rng, rows = random.Random(8), []
+    made = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    for k in range(0, 195, 5):
+        middle = made(30)
+        x, y = (made(60) + middle + made(60) for _ in range(2))
+        at = rng.randrange(40, 60)
+        rows += [(k, x + y), (k + 1, made(9) + x), (k + 2, made(9) + x[at : at + 60] + made(9)), (k + 3, made(9) + y)]
+    # a task holds the 39 first documents, and three others hold those that repeat them
+    rows.sort(key=lambda r: (r[0] % 5 > 0, r[0]))
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), SCHEMA)
     got = [(*r[:4], bytes(r[4])) for r in suffix_dedup.remove_repeated_strings(docs).collect()]
-    assert in_order(got) == in_order(want)
+    assert in_order(got) == in_order(without_repeated_strings(rows))
 
 
 def test_repeated_passages(rows, docs):
