@@ -107,10 +107,12 @@ def _shipped(
     Entries meet in the bucket of their anchor. Where several documents of the batch share
     an anchor, only two of them go there, to tell others of different surroundings; all go to
     buckets by their codes (numbered from ``buckets``), so no common anchor fills a bucket.
+    Settled entries need not meet and are dealt out by document, so no common passage does either.
     """
     order, later = _firsts(codes, ids, places, within)
     done, rest = order[later], order[~later]
-    yield _packed(codes[done], ids[done], places[done], -1 - (codes[done] % np.uint64(buckets)).astype(np.int64))
+    own = arrays.mixed(ids[done].view(np.uint64)) % np.uint64(buckets)
+    yield _packed(codes[done], ids[done], places[done], -1 - own.astype(np.int64))
     if anchors is None:
         yield _packed(codes[rest], ids[rest], places[rest], (codes[rest] % np.uint64(buckets)).astype(np.int64))
         return

@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from cohortlab.llm import decontamination, exact_dedup, licenses, near_duplicates, packing, passage_dedup, quality
-from cohortlab.llm import suffix_dedup, token_counts, url_filter
+from cohortlab.llm import repeats, suffix_dedup, token_counts, url_filter
 
 ODD = [(None, None), (None, "a b"), (1, None), (2, ""), (3, " \n "), (4, "x" * 200), (4, "x" * 200), (5, "é" * 30), (6, "a " * 100)]
 SCHEMA = "doc_id long, text string"
@@ -96,6 +96,13 @@ def test_repeated_strings_with_an_anchor_in_several_surroundings(spark):
     assert in_order(got) == in_order(without_repeated_strings(rows))
 
 
+def test_a_common_passage_is_dealt_over_the_buckets():
+    same, ids = np.full(4000, 7, np.uint64), np.arange(0, 64_000, 16)
+    settled = next(repeats._shipped(same, ids, np.zeros(4000, np.int64), same, 16, False))
+    sizes = [len(x) // 8 for x in settled["ids"].to_pylist()]
+    assert sum(sizes) == 3999 and max(sizes) < 500
+
+
 def test_repeated_passages(rows, docs):
     first = {}
     for k, text in rows:
