@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import (
     decontamination,
+    divergence,
     exact_dedup,
+    fill_in_middle,
     licenses,
     near_duplicates,
     packing,
     passage_dedup,
+    pieces,
     quality,
     suffix_dedup,
     token_counts,
@@ -105,3 +108,34 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without word passages that occurred before."""
     found = passage_dedup.remove_repeated_passages(read(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "utf-8"), 256).alias("kept_sha256"))
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for learning to fill in its middle, and that it can be put together again."""
+    found = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    digest = lambda text: F.sha2(F.encode(text, "utf-8"), 256)
+    return found.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        digest(F.col("output")).alias("output_sha256"),
+        digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which."""
+    return divergence.source_divergence(read(spark, folder, "documents"))
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    found = pieces.encode_pieces(read(spark, folder, "documents"), token_counts.tokenizer_path("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"),
+    )
