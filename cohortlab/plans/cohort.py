@@ -10,7 +10,7 @@ from cohortlab.operators import cohort as ops
 from cohortlab.operators.aggregates import guarded_slope, slope_parts
 from cohortlab.operators.joins import join_to_subjects
 from cohortlab.operators.ranking import bucketed_rank
-from cohortlab.plans.common import new_version
+from cohortlab.plans.common import publish
 from cohortlab.sources.tables import read_cohort, read_table
 
 # Shared DuckDB building blocks of the DuckDB SQL below: distinct registry rows,
@@ -119,9 +119,12 @@ SELECT patient_id, count(*) AS n_contacts FROM (SELECT DISTINCT * FROM patient_c
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-patient feature table, written as the current version and read back."""
+    """The per-patient feature table, published as the current version and read back.
+
+    Later jobs find it with ``published(spark, folder, "feature_matrix").read("feature_matrix")``.
+    """
     subjects, contacts, labs = read_cohort(spark, folder)
-    return new_version(spark, ops.feature_matrix(subjects, contacts, labs), "feature_matrix")
+    return publish(spark, folder, "feature_matrix", ops.feature_matrix(subjects, contacts, labs))
 
 
 def _feature_matrix_ctes(horizon: int | None) -> str:

@@ -1,29 +1,56 @@
-"""Helpers shared by the jobs: materialising intermediate tables in the shared folder."""
+"""Helpers shared by the jobs: where they keep lasting results, and how they publish and reuse tables."""
 
 from __future__ import annotations
 
+import hashlib
+import pathlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.session import fresh_path, work_path
-from cohortlab.sources.tables import list_files, table_path, write_table
+from cohortlab.session import work_path
+from cohortlab.sources.runs import ModelRegistry, RunStore
+from cohortlab.sources.tables import list_files, table_path
+from cohortlab.sources.versions import Versions
+
+
+#: Raised when the layout of lasting results changes, so that jobs never read an earlier one.
+LAYOUT = 2
+
+
+def lasting_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """A place below the shared folder that belongs to the tables of ``folder``, the same for every job."""
+    folder = folder.rstrip("/")
+    name = f"{folder.rsplit('/', 1)[-1]}-{hashlib.sha1(folder.encode()).hexdigest()[:10]}"
+    return work_path(spark, f"cohorts-{LAYOUT}", name, *parts)
 
 
-def new_version(spark: SparkSession, df: DataFrame, *name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version of the named table and return it read back.
+def published(spark: SparkSession, folder: str, name: str) -> Versions:
+    """The published versions of table ``name`` about the tables of ``folder``."""
+    return Versions(spark, lasting_path(spark, folder, "tables", name))
 
-    Each version has a folder of its own, so results that read an earlier one still work.
+
+def publish(spark: SparkSession, folder: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Make ``df`` the current version of table ``name`` and return it read back.
+
+    Results that read an earlier version still work.
     """
-    path = fresh_path(spark, "tables", *name)
-    write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    versions = published(spark, folder, name)
+    return versions.read(name, versions.publish({name: df}, partition_by))
+
+
+def run_store(spark: SparkSession, folder: str) -> RunStore:
+    """The training runs recorded for the tables of ``folder``, after those delivered in it."""
+    return RunStore(spark, lasting_path(spark, folder, "runs"), folder)
+
+
+def model_registry(spark: SparkSession, folder: str) -> ModelRegistry:
+    """The saved models of the cohort in ``folder``."""
+    return ModelRegistry(spark, lasting_path(spark, folder, "models"))
 
 
 def code_fingerprint() -> str:
     """A hash of this package's source, so stored results never outlive the code that made them."""
-    import hashlib
-    import pathlib
-
     root = pathlib.Path(__file__).resolve().parents[1]
     digest = hashlib.sha1()
     for path in sorted(root.rglob("*.py")):
@@ -31,32 +58,25 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
-def input_signature(folder: str, names: list[str], *params: object) -> str:
-    """A short key for stored results: the code, ``params``, and path, size and time of each input file.
+def data_signature(folder: str, names: list[str]) -> str:
+    """A short key of the path, size and time of each input file.
 
     Spark lists the files, so changed inputs are noticed on any storage it can read.
     """
-    import hashlib
-
-    spark = SparkSession.active()
-    parts = [code_fingerprint()]
-    for name in names:
-        files = list_files(spark, table_path(folder, name))
-        total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
-        parts.append(f"{name}:{tuple(total.first())}")
-    parts += [repr(p) for p in params]
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    files = list_files(SparkSession.active(), *(table_path(folder, name) for name in names))
+    total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+    return hashlib.sha1(repr(tuple(total.first())).encode()).hexdigest()[:16]
+
 
+def input_signature(folder: str, names: list[str], *params: object) -> str:
+    """A short key for stored results: the code, ``params`` and the input files."""
+    parts = [code_fingerprint(), data_signature(folder, names), *map(repr, params)]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
-def cached_table(spark: SparkSession, build, *name: str, refresh: bool = False) -> DataFrame:
-    """The table stored under ``name`` in the shared folder, built and written first if absent."""
-    from pyspark.errors import AnalysisException
 
-    path = work_path(spark, "cache", *name)
-    if not refresh:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            pass
-    write_table(build(), path)
-    return spark.read.parquet(path)
+def cached_table(spark: SparkSession, build, *name: str) -> DataFrame:
+    """The table stored under ``name`` in the shared folder, built and written first if no whole one is there."""
+    versions = Versions(spark, work_path(spark, "cache", *name))
+    if versions.newest() is None:
+        versions.publish({"table": build()})
+    return versions.read("table")

@@ -4,38 +4,48 @@ and lab results, an incrementally refreshed feature table, and a partitioned lab
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohort as ops
 from cohortlab.operators.upsert import BatchStore, latest_per_key
-from cohortlab.session import fresh_path, work_path
+from cohortlab.plans.common import data_signature, lasting_path
+from cohortlab.session import work_path
 from cohortlab.sources.tables import LABS_SCHEMA, read_cohort, read_table, write_table
+from cohortlab.sources.versions import BucketedTable, Versions
 
 SUBJECT_KEY = ["patient_id"]
 LAB_KEY = ["patient_id", "proevedato", "analyse_kode"]
+#: Buckets of patients in which the refreshed features and their history are stored unless told otherwise.
+PATIENT_BUCKETS = 16
 
 
 def delivery_batches(df: DataFrame, n_batches: int, order: str | None = None) -> list[DataFrame]:
     """Split a table into ``n_batches`` deliveries: by ranges of ``order`` (arrival time) when
-    given, else by a hash of the row."""
+    given, else by a hash of the row. Rows without an arrival time are in the first."""
     if order is None:
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n_batches))
         return [df.where(bucket == i) for i in range(n_batches)]
     bounds = df.select(F.percentile_approx(order, [i / n_batches for i in range(1, n_batches)], 10000)).first()[0]
+    if bounds is None:  # no row, or none with an arrival time
+        return [df, *(df.limit(0) for _ in range(1, n_batches))]
     out, lo = [], None
     for hi in [*bounds, None]:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col(order) > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col(order) <= F.lit(hi))
+        cond = F.lit(True) if hi is None else F.col(order) <= F.lit(hi)
+        cond = cond & (F.col(order) > F.lit(lo)) if lo is not None else cond | F.col(order).isNull()
         out.append(df.where(cond))
         lo = hi
     return out
 
 
+def delivery_path(spark: SparkSession, folder: str, name: str, tables: list[str], n_batches: int) -> str:
+    """Where the deliveries cut out of ``tables`` are applied: the same place until the tables change.
+
+    A job that stopped halfway thus goes on where it was.
+    """
+    return lasting_path(spark, folder, "curated", name, f"{data_signature(folder, tables)}-{n_batches}")
+
+
 def curated_subjects(store: BatchStore) -> DataFrame:
     """The subjects table: per patient the row of the latest delivery."""
     rows = store.rows()
@@ -45,17 +55,17 @@ def curated_subjects(store: BatchStore) -> DataFrame:
 def registry_upsert(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
     """Merge the registry, delivered in batches, into a curated table keyed by patient id."""
     registry = read_table(spark, folder, "cancer_registry").select(*ops.SUBJECT_COLUMNS)
-    store = BatchStore(spark, fresh_path(spark, "curated", "subjects"))
+    store = BatchStore(spark, delivery_path(spark, folder, "subjects", ["cancer_registry"], n_batches))
     for i, batch in enumerate(delivery_batches(registry, n_batches)):
         store.append(i, batch)
     store.append(0, registry.limit(0))  # a repeated delivery id is skipped
-    return compact(spark, curated_subjects(store), store.path)
+    return compact(curated_subjects(store), store)
 
 
-def compact(spark: SparkSession, view: DataFrame, path: str) -> DataFrame:
-    """Write the merged view as a snapshot next to the batches and return it read back."""
-    write_table(view, f"{path}/snapshot")
-    return spark.read.parquet(f"{path}/snapshot")
+def compact(view: DataFrame, store: BatchStore) -> DataFrame:
+    """Publish the merged view next to the batches and return it read back."""
+    versions = Versions(store.spark, f"{store.path}/merged")
+    return versions.read("merged", versions.publish({"merged": view}))
 
 
 def lab_winner_order() -> list:
@@ -79,14 +89,14 @@ def lab_results_upsert(spark: SparkSession, folder: str, n_batches: int = 4) ->
     """Merge lab deliveries, in arrival order, into a table keyed by patient, sample time and
     analyte; rows with a missing key part go to a rejects table."""
     labs = read_table(spark, folder, "lab_results").select(*ops.LAB_COLUMNS)
-    base = fresh_path(spark, "curated", "labs")
+    base = delivery_path(spark, folder, "labs", ["lab_results"], n_batches)
     store = BatchStore(spark, base)
     rejects = BatchStore(spark, f"{base}/rejects")
     has_key = F.col("patient_id").isNotNull() & F.col("proevedato").isNotNull() & F.col("analyse_kode").isNotNull()
     for i, batch in enumerate(delivery_batches(labs, n_batches, order="modtaget")):
         rejects.append(i, batch.where(~has_key))
         store.append(i, batch.where(has_key))
-    return compact(spark, curated_labs(store), base)
+    return compact(curated_labs(store), store)
 
 
 # --- incremental feature refresh -------------------------------------------------------------
@@ -95,47 +105,38 @@ def lab_results_upsert(spark: SparkSession, folder: str, n_batches: int = 4) ->
 class FeatureRefresher:
     """A stored feature table kept current as contact and lab deliveries arrive.
 
-    Raw deliveries are kept in batch stores; after each batch only the patients it
-    touches are recomputed from all rows so far and merged into a new version of the
-    feature table. Applied batch ids and written versions are logged as tables, so a
-    repeated batch changes nothing and a restarted job continues from the last version.
+    Deliveries and features are stored in buckets of patients. A delivery reads and rewrites
+    only the buckets of the patients it holds, and in them only these patients are recomputed
+    from all rows so far. A delivery counts as applied in the step that publishes its features,
+    so a repeated one changes nothing and a restarted job continues from the last version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, subjects: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str, subjects: DataFrame, buckets: int = PATIENT_BUCKETS) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.subjects = subjects
-        self.contacts = BatchStore(spark, f"{self.path}/contacts")
-        self.labs = BatchStore(spark, f"{self.path}/labs")
-        self.versions_path = f"{self.path}/versions"
-
-    def _features_path(self, version: int) -> str:
-        return f"{self.path}/features/v{version}"
+        self.contacts = BatchStore(spark, f"{self.path}/contacts", "patient_id", buckets)
+        self.labs = BatchStore(spark, f"{self.path}/labs", "patient_id", buckets)
+        self.features = BucketedTable(spark, f"{self.path}/features", "patient_id", buckets)
 
     @property
     def version(self) -> int:
         """The latest written version of the feature table, -1 before the first."""
-        try:
-            latest = self.spark.read.parquet(self.versions_path).agg(F.max("version")).first()[0]
-        except AnalysisException:
-            return -1
-        return -1 if latest is None else int(latest)
-
-    def _applied(self, batch_id: int) -> bool:
-        """Whether a published version holds the delivery."""
-        try:
-            return bool(self.spark.read.parquet(self.versions_path).where(F.col("batch_id") == batch_id).take(1))
-        except AnalysisException:
-            return False
+        return self.features.version
 
-    def _publish(self, features: DataFrame, version: int, batch_id: int) -> None:
-        """Write a version, then record it with its delivery: a stop in between loses neither."""
-        write_table(features, self._features_path(version))
-        row = self.spark.createDataFrame([(version, batch_id)], "version long, batch_id long")
-        row.write.mode("append").parquet(self.versions_path)
+    def _publish(self, features: DataFrame, buckets: list[int], batch_id: int) -> None:
+        self.features.replace(features, buckets, batch_id)
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self._features_path(self.version))
+        return self.features.read()
+
+    def _recomputed(self, patients: DataFrame | None, buckets: list[int] | None) -> DataFrame:
+        """Features from all stored rows, of ``patients`` in ``buckets`` or of everyone."""
+        contacts = self.contacts.rows(buckets).select(*ops.CONTACT_COLUMNS)
+        tables = [self.subjects, contacts, self.labs.rows(buckets).select(*ops.LAB_COLUMNS)]
+        if patients is not None:
+            tables = [df.join(patients, "patient_id", "left_semi") for df in tables]
+        return ops.feature_matrix(*tables)
 
     def start(self, contacts: DataFrame, labs: DataFrame) -> None:
         """Build the first version from the first deliveries (skipped when it exists)."""
@@ -143,35 +144,24 @@ class FeatureRefresher:
             return
         self.contacts.append(0, contacts)
         self.labs.append(0, labs)
-        features = ops.feature_matrix(
-            self.subjects, self.contacts.rows().select(*ops.CONTACT_COLUMNS), self.labs.rows().select(*ops.LAB_COLUMNS)
-        )
-        self._publish(features, 0, 0)
+        self._publish(self._recomputed(None, None), list(range(self.features.buckets)), 0)
 
     def apply(self, batch_id: int, contacts: DataFrame, labs: DataFrame) -> bool:
         """Store one delivery and refresh the patients it touches; False if it was applied before.
 
-        A delivery counts as applied once its features are published, so a run that stopped
-        after storing the rows is taken up again.
+        A run that stopped after storing the rows is taken up again.
         """
-        if self._applied(batch_id):
+        if self.features.applied(batch_id):
             return False
         self.contacts.append(batch_id, contacts)
         self.labs.append(batch_id, labs)
         touched_path = f"{self.path}/touched/{batch_id}"
         ids = contacts.select("patient_id").unionByName(labs.select("patient_id")).where(F.col("patient_id").isNotNull())
         write_table(ids.distinct(), touched_path)
-        touched = self.spark.read.parquet(touched_path)
-        all_contacts = self.contacts.rows().select(*ops.CONTACT_COLUMNS)
-        all_labs = self.labs.rows().select(*ops.LAB_COLUMNS)
-        recomputed = ops.feature_matrix(
-            self.subjects.join(touched, "patient_id", "left_semi"),
-            all_contacts.join(touched, "patient_id", "left_semi"),
-            all_labs.join(touched, "patient_id", "left_semi"),
-        )
-        version = self.version
-        kept = self.current().join(touched, "patient_id", "left_anti")
-        self._publish(kept.unionByName(recomputed), version + 1, batch_id)
+        touched = self.spark.read.schema("patient_id string").parquet(touched_path)
+        buckets = sorted(r[0] for r in touched.select(self.features.bucket()).distinct().collect())
+        kept = self.features.read(buckets).join(touched, "patient_id", "left_anti")
+        self._publish(kept.unionByName(self._recomputed(touched, buckets)), buckets, batch_id)
         return True
 
 
@@ -180,7 +170,8 @@ def incremental_feature_refresh(spark: SparkSession, folder: str, n_batches: int
     subjects, contacts, labs = read_cohort(spark, folder)
     lab_batches = delivery_batches(labs.select(*ops.LAB_COLUMNS), n_batches + 1, order="modtaget")
     contact_batches = delivery_batches(contacts.select(*ops.CONTACT_COLUMNS), n_batches + 1)
-    refresher = FeatureRefresher(spark, fresh_path(spark, "curated", "features"), subjects)
+    tables = ["cancer_registry", "patient_contacts", "lab_results"]
+    refresher = FeatureRefresher(spark, delivery_path(spark, folder, "features", tables, n_batches), subjects)
     refresher.start(contact_batches[0], lab_batches[0])
     for i in range(1, n_batches + 1):
         refresher.apply(i, contact_batches[i], lab_batches[i])

@@ -28,7 +28,7 @@ from cohortlab.operators.preprocess import (
     learn_scaling,
 )
 from cohortlab.operators.splits import stratified_split as split_rows
-from cohortlab.plans.common import cached_table, input_signature, new_version
+from cohortlab.plans.common import cached_table, input_signature, model_registry, publish
 from cohortlab.session import work_path
 from cohortlab.sources.tables import read_cohort
 
@@ -251,9 +251,17 @@ def _test_scores(spark: SparkSession, folder: str, models: dict[str, PipelineMod
     return scored
 
 
+def save_cohort_models(spark: SparkSession, folder: str) -> dict[str, PipelineModel]:
+    """Fit both cohort models and save each as a new version of its name; later jobs load them from there."""
+    models = cohort_models(spark, folder, refit=True)
+    for name, model in models.items():
+        model_registry(spark, folder).save(name, model)
+    return models
+
+
 def cohort_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Fit both cohort models on one split and report per-class test metrics and ROC AUC."""
-    models = cohort_models(spark, folder, refit=True)
+    models = save_cohort_models(spark, folder)
     parts = []
     for name, model in models.items():
         scored = _test_scores(spark, folder, {name: model})
@@ -297,20 +305,26 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(parts, "model string, metric string, value double, n_test bigint")
 
 
-def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every scorable patient with each saved cohort model; write the scores table."""
+def batch_scoring(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """Score every scorable patient with the saved cohort models and publish the scores.
+
+    The newest version of each model is loaded, or the given one; new patients or results never
+    cause a refit. Models are fitted here only when the cohort has none yet.
+    """
+    registry = model_registry(spark, folder)
+    if version is None and not all(registry.versions(name) for name in MODEL_NAMES):
+        save_cohort_models(spark, folder)
     subjects, contacts, labs = read_cohort(spark, folder)
-    rows = new_version(spark, scorable_rows(ops.feature_matrix(subjects, contacts, labs)), "scorable")
-    models = {name: PipelineModel.load(model_path(spark, folder, name)) for name in cohort_models(spark, folder)}
+    rows = publish(spark, folder, "scorable", scorable_rows(ops.feature_matrix(subjects, contacts, labs)))
     scores = None
-    for name, model in models.items():
-        s = model.transform(rows).select(
+    for name in MODEL_NAMES:
+        s = registry.load(name, version).transform(rows).select(
             "patient_id",
             F.lit(name).alias("model"),
             positive_probability("probability").alias("probability"),
         ).withColumn("prediction", (F.col("probability") > 0.5).cast("long"))
         scores = s if scores is None else scores.unionByName(s)
-    written = new_version(spark, scores, "scores", partition_by=["model"])
+    written = publish(spark, folder, "scores", scores, partition_by=["model"])
     return written.select("patient_id", "model", "prediction", "probability")
 
 

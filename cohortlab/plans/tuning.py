@@ -4,8 +4,8 @@ refit, test, record the runs and save the winners.
 The forest grid is searched on unscaled features; the penalised-bias logistic
 regression on features centred and scaled by statistics of all training rows. Folds
 are class-balanced and fixed by a hash of each row, and each candidate's score is the
-mean accuracy over the five folds. MLlib's ``CrossValidator`` fits the candidates of a
-fold in parallel driver threads; each fit is itself a distributed job.
+mean accuracy over the five folds. Candidates are fitted in parallel driver threads; each
+fit is itself a distributed job.
 
 A search is written below the shared folder once per input, so the queries that read
 its results (ranks, winners, saved models, recorded runs) do not repeat it.
@@ -14,22 +14,20 @@ its results (ranks, winners, saved models, recorded runs) do not repeat it.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cohortlab.operators import splits
+from cohortlab.operators import metrics, splits
 from cohortlab.operators.models import PenalisedBiasLogisticRegression, positive_probability, random_forest, with_bias
 from cohortlab.operators.preprocess import CohortPreprocessor
-from cohortlab.plans.common import cached_table, input_signature
-from cohortlab.session import fresh_path, work_path
+from cohortlab.operators.search import accuracy_of, mean_fold_accuracies
+from cohortlab.plans.common import cached_table, input_signature, run_store
+from cohortlab.session import work_path
+from cohortlab.sources.runs import RunStore
 from cohortlab.sources.tables import read_table
 
 TABLE = "tumour_samples"
@@ -135,33 +133,20 @@ def scaler(features: list[str]) -> CohortPreprocessor:
     return CohortPreprocessor(numericCols=features, categoricalCols=[], outputCol="scaled")
 
 
-def forest_candidates(template, n_features: int, depths=DEPTHS, min_splits=MIN_SPLITS, trees_grid=TREES) -> list:
-    """(grid values, param map of ``template``) of every forest candidate, in grid order."""
-    out = []
-    for depth in depths:
-        for m in min_splits:
-            for trees in trees_grid:
-                est = random_forest(n_features, trees, depth, m, SEED, features="raw_features")
-                params = {
-                    template.getParam(p.name): est.getOrDefault(p)
-                    for p in (est.numTrees, est.maxDepth, est.minInstancesPerNode)
-                }
-                out.append(({"n_estimators": trees, "max_depth": depth, "min_samples_split": m}, params))
-    return out
+def forest_candidates(n_features: int, features: str, depths=DEPTHS, min_splits=MIN_SPLITS, trees_grid=TREES) -> list:
+    """(grid values, estimator) of every forest candidate, in grid order."""
+    return [
+        (
+            {"n_estimators": trees, "max_depth": depth, "min_samples_split": m},
+            random_forest(n_features, trees, depth, m, SEED, features=features),
+        )
+        for depth in depths for m in min_splits for trees in trees_grid
+    ]
 
 
-def _cv(estimator, maps, train: DataFrame, parallelism: int) -> tuple[list[float], object]:
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=maps,
-        evaluator=MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label", predictionCol="prediction"),
-        foldCol="fold",
-        numFolds=FOLDS,
-        parallelism=parallelism,
-        seed=SEED,
-    )
-    model = cv.fit(train)
-    return [float(m) for m in model.avgMetrics], model.bestModel
+def default_parallelism(spark: SparkSession) -> int:
+    """Candidate fits that run at once: as many as there are cores, up to 32."""
+    return max(1, min(32, spark.sparkContext.defaultParallelism))
 
 
 def _rank(scores: list[float]) -> list[int]:
@@ -192,16 +177,14 @@ def run_search(
     on its per-level jobs; beyond the core count the driver becomes the bottleneck.
     """
     out = search_path(spark, folder, (depths, min_splits, trees_grid, c_grid))
-    if parallelism is None:
-        parallelism = max(1, min(32, spark.sparkContext.defaultParallelism))
+    parallelism = parallelism or default_parallelism(spark)
     split = _design(split_table(spark, folder))
     features = feature_columns(read_table(spark, folder, TABLE))
     train = split.where(F.col("split") == "train").persist()
     test = split.where(F.col("split") == "test")
 
-    rf = random_forest(len(features), features="raw_features")
-    cands = forest_candidates(rf, len(features), depths, min_splits, trees_grid)
-    rf_scores, rf_best = _cv(rf, [p for _, p in cands], train, parallelism)
+    cands = forest_candidates(len(features), "raw_features", depths, min_splits, trees_grid)
+    rf_scores = mean_fold_accuracies(train, [e for _, e in cands], FOLDS, parallelism)
     rf_ranks = _rank(rf_scores)
     forest_rows = [
         (g["n_estimators"], "None" if g["max_depth"] is None else str(g["max_depth"]), g["min_samples_split"], s, r)
@@ -216,14 +199,16 @@ def run_search(
     scaled_train = train
     for stage in [pre, *bias_stages]:
         scaled_train = stage.transform(scaled_train)
-    lr = PenalisedBiasLogisticRegression(featuresCol="scaled_bias", labelCol="label")
-    lr_maps = [{lr.C: c} for c in c_grid]
-    lr_scores, lr_best = _cv(lr, lr_maps, scaled_train, parallelism)
+    scaled_train = scaled_train.persist()
+    lrs = [PenalisedBiasLogisticRegression(C=c, featuresCol="scaled_bias", labelCol="label") for c in c_grid]
+    lr_scores = mean_fold_accuracies(scaled_train, lrs, FOLDS, parallelism)
     lr_ranks = _rank(lr_scores)
     spark.createDataFrame(
         list(zip(c_grid, lr_scores, lr_ranks)), "C double, mean_accuracy double, rank int"
     ).write.mode("overwrite").parquet(f"{out}/logistic_cv")
 
+    rf_best = cands[rf_ranks.index(1)][1].fit(train)
+    lr_best = lrs[lr_ranks.index(1)].fit(scaled_train)
     forest_model = PipelineModel(stages=[rf_best])
     logistic_model = PipelineModel(stages=[pre, *bias_stages, lr_best])
     forest_model.write().overwrite().save(f"{out}/models/{FOREST_RUN}")
@@ -236,25 +221,23 @@ def run_search(
         (FOREST_RUN, forest_model, {k: "None" if v is None else str(v) for k, v in best_rf.items()}, max(rf_scores)),
         (LOGISTIC_RUN, logistic_model, {"C": repr(float(best_c))}, max(lr_scores)),
     ):
-        acc = model.transform(test).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        rows.append((name, params, float(cv_score), float(acc)))
+        rows.append((name, params, float(cv_score), accuracy_of(model, test)))
     spark.createDataFrame(
         rows, "model string, best_params map<string,string>, cv_best_score double, accuracy double"
     ).write.mode("overwrite").parquet(f"{out}/best")
+    scaled_train.unpersist()
     train.unpersist()
     return out
 
 
-def search_results(spark: SparkSession, folder: str, refresh: bool = False) -> str:
+def search_results(spark: SparkSession, folder: str) -> str:
     """The folder of this input's search, running the search first if it is absent."""
     out = search_path(spark, folder, (DEPTHS, MIN_SPLITS, TREES, C_GRID))
-    if not refresh:
-        try:
-            spark.read.parquet(f"{out}/best").limit(1).collect()
-            return out
-        except AnalysisException:
-            pass
-    return run_search(spark, folder)
+    try:
+        spark.read.parquet(f"{out}/best").limit(1).collect()  # written last
+        return out
+    except AnalysisException:
+        return run_search(spark, folder)
 
 
 def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,10 +274,10 @@ def save_model(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every stored row by each saved winner, reloaded from durable storage.
 
     The winners are saved below the shared folder by the search, and their locations
-    are recorded as ``model_path`` of their runs in a tracking store.
+    are recorded as ``model_path`` of their runs.
     """
     out = search_results(spark, folder)
-    record_comparison(spark, folder, tracking_store(spark, folder), out=out)
+    record_comparison(spark, out, run_store(spark, folder))
     raw = read_table(spark, folder, TABLE)
     features = feature_columns(raw)
     rows = raw.select(
@@ -310,148 +293,65 @@ def save_model(spark: SparkSession, folder: str) -> DataFrame:
     return scored
 
 
-# --- recording runs -------------------------------------------------------------------------
-
-RUN_COLUMNS = ["run_id", "experiment", "run_name", "start_time", "end_time", "status", "model_path"]
-
-
-def param_text(value: object) -> str:
-    """Parameter values as text: integers plainly, floats as shortest decimals, None as 'None'."""
-    if value is None:
-        return "None"
-    if isinstance(value, bool):
-        return str(value)
-    if isinstance(value, float):
-        return repr(value)
-    return str(value)
-
-
-def new_run_id(runs_path: str | None = None, spark: SparkSession | None = None) -> str:
-    """A random 32-hex-digit run id, checked against the runs table when one is given."""
-    while True:
-        run_id = uuid.uuid4().hex
-        if runs_path is None or spark is None:
-            return run_id
-        taken = spark.read.schema(RUNS_TABLE_SCHEMA).parquet(runs_path).where(F.col("run_id") == run_id).limit(1).count()
-        if not taken:
-            return run_id
-
-
-def log_run(runs_path: str, spark: SparkSession, experiment: str, run_name: str, start: dt.datetime,
-            end: dt.datetime | None, status: str, model_path: str | None = None, run_id: str | None = None) -> str:
-    """Append one run to the runs table (partitioned by experiment); returns its id."""
-    if status not in ("FINISHED", "FAILED", "RUNNING", "KILLED"):
-        raise ValueError(f"unknown status {status}")
-    run_id = run_id or new_run_id(runs_path, spark)
-    schema = T.StructType(
-        [
-            T.StructField("run_id", T.StringType()),
-            T.StructField("experiment", T.StringType()),
-            T.StructField("run_name", T.StringType()),
-            T.StructField("start_time", T.TimestampNTZType()),
-            T.StructField("end_time", T.TimestampNTZType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("model_path", T.StringType()),
-        ]
-    )
-    row = spark.createDataFrame([(run_id, experiment, run_name, start, end, status, model_path)], schema)
-    row.write.mode("append").partitionBy("experiment").parquet(runs_path)
-    return run_id
-
-
-def log_params(params_path: str, spark: SparkSession, run_id: str, params: dict) -> None:
-    """Append one (run_id, key, value text) row per parameter to the params table."""
-    rows = [(run_id, k, param_text(v)) for k, v in params.items()]
-    spark.createDataFrame(rows, "run_id string, key string, value string").write.mode("append").parquet(params_path)
-
-
-def log_metrics(metrics_path: str, spark: SparkSession, run_id: str, values: dict, step: int = 0) -> None:
-    """Append one metric row per value, at ``step``, stamped with the logging time."""
-    now = dt.datetime.now()
-    schema = "run_id string, key string, value double, step bigint, logged_at timestamp_ntz"
-    rows = [(run_id, k, float(v), step, now) for k, v in values.items()]
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(metrics_path)
-
-
-def tracking_store(spark: SparkSession, folder: str) -> dict[str, str]:
-    """A new tracking store seeded with the folder's runs, params and metrics tables."""
-    base = fresh_path(spark, "tracking")
-    runs = read_table(spark, folder, "experiment_runs").select(*RUN_COLUMNS)
-    runs.write.mode("overwrite").partitionBy("experiment").parquet(f"{base}/runs")
-    read_table(spark, folder, "run_params").write.mode("overwrite").parquet(f"{base}/params")
-    read_table(spark, folder, "run_metrics").write.mode("overwrite").parquet(f"{base}/metrics")
-    return {"runs": f"{base}/runs", "params": f"{base}/params", "metrics": f"{base}/metrics"}
-
-
-RUNS_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("run_name", T.StringType()),
-        T.StructField("start_time", T.TimestampNTZType()),
-        T.StructField("end_time", T.TimestampNTZType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("model_path", T.StringType()),
-        T.StructField("experiment", T.StringType()),
+def tuned_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support of both winners per class of the test rows, and their averages."""
+    out = search_results(spark, folder)
+    test = _design(split_table(spark, folder)).where(F.col("split") == "test")
+    reports = [
+        metrics.classification_report(PipelineModel.load(f"{out}/models/{name}").transform(test)).select(
+            F.lit(name).alias("model"), "class", "precision", "recall", "f1", "support"
+        )
+        for name in (FOREST_RUN, LOGISTIC_RUN)
     ]
-)
-
+    return reports[0].unionByName(reports[1])
 
-def _read_runs(spark: SparkSession, path: str) -> DataFrame:
-    # The declared schema keeps the partition column a string whatever the experiment names look like.
-    return spark.read.schema(RUNS_TABLE_SCHEMA).parquet(path).select(*RUN_COLUMNS)
 
+# --- recording runs -------------------------------------------------------------------------
 
-def record_comparison(
-    spark: SparkSession, folder: str, store: dict[str, str], refresh: bool = False, out: str | None = None
-) -> DataFrame:
-    """Run (or reuse) the search and record one run per winner with params and metrics.
 
-    ``out`` names the folder of a finished search to record instead of this input's default one.
-    """
-    start = dt.datetime.now()
-    out = out or search_results(spark, folder, refresh=refresh)
-    best = spark.read.parquet(f"{out}/best").collect()
-    for row in best:
-        params = dict(row["best_params"])
-        params["test_size"] = TEST_SIZE
-        run_id = new_run_id(store["runs"], spark)
-        model_location = f"{out}/models/{row['model']}"
+def record_comparison(spark: SparkSession, out: str, store: RunStore, start: dt.datetime | None = None) -> list[str]:
+    """Record a run with parameters, metrics and model location for each winner of the search in ``out``."""
+    run_ids = []
+    for row in spark.read.parquet(f"{out}/best").collect():
         end = dt.datetime.now()
-        log_run(store["runs"], spark, EXPERIMENT, row["model"], start, end, "FINISHED", model_location, run_id)
-        log_params(store["params"], spark, run_id, params)
-        log_metrics(store["metrics"], spark, run_id, {"accuracy": row["accuracy"], "cv_best_score": row["cv_best_score"]})
-    return spark.read.parquet(f"{out}/best")
+        place = f"{out}/models/{row['model']}"
+        run_id = store.log_run(EXPERIMENT, row["model"], start or end, end, "FINISHED", place)
+        store.log_params(run_id, dict(row["best_params"]) | {"test_size": TEST_SIZE})
+        store.log_metrics(run_id, {"accuracy": row["accuracy"], "cv_best_score": row["cv_best_score"]})
+        run_ids.append(run_id)
+    return run_ids
 
 
 def tuned_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Tune both models, test the winners and record their runs, params and metrics."""
-    store = tracking_store(spark, folder)
-    return record_comparison(spark, folder, store)
+    start = dt.datetime.now()
+    out = search_results(spark, folder)
+    record_comparison(spark, out, run_store(spark, folder), start)
+    return spark.read.parquet(f"{out}/best")
 
 
 def log_run_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs table after recording the two tuned runs."""
-    store = tracking_store(spark, folder)
-    start = dt.datetime.now()
-    for name in (FOREST_RUN, LOGISTIC_RUN):
-        log_run(store["runs"], spark, EXPERIMENT, name, start, dt.datetime.now(), "FINISHED")
-    return _read_runs(spark, store["runs"])
+    """The delivered runs and the two tuned runs recorded now; the store also keeps those of other jobs."""
+    store, start = run_store(spark, folder), dt.datetime.now()
+    own = [store.log_run(EXPERIMENT, name, start, dt.datetime.now(), "FINISHED") for name in (FOREST_RUN, LOGISTIC_RUN)]
+    return store.runs(own)
+
+
+def _forest_winner(spark: SparkSession, folder: str):
+    return best_model(spark, folder).where(F.col("model") == FOREST_RUN).first()
 
 
 def log_params_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The params table after recording the tuned forest's winning parameters and test size."""
-    store = tracking_store(spark, folder)
-    best = {r["model"]: r for r in best_model(spark, folder).collect()}
-    params = {k: v for k, v in dict(best[FOREST_RUN]["best_params"]).items()}
-    params["test_size"] = TEST_SIZE
-    log_params(store["params"], spark, new_run_id(store["runs"], spark), params)
-    return spark.read.parquet(store["params"]).select("run_id", "key", "value")
+    """The delivered params and, recorded now, the tuned forest's winning parameters and test size."""
+    store = run_store(spark, folder)
+    run_id = store.new_run_id()
+    store.log_params(run_id, dict(_forest_winner(spark, folder)["best_params"]) | {"test_size": TEST_SIZE})
+    return store.params([run_id])
 
 
 def log_metrics_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics table after recording the tuned forest's accuracy and best CV score."""
-    store = tracking_store(spark, folder)
-    best = {r["model"]: r for r in best_model(spark, folder).collect()}
-    row = best[FOREST_RUN]
-    log_metrics(store["metrics"], spark, new_run_id(store["runs"], spark), {"accuracy": row["accuracy"], "cv_best_score": row["cv_best_score"]})
-    return spark.read.parquet(store["metrics"]).select("run_id", "key", "value", "step", "logged_at")
+    """The delivered metrics and, recorded now, the tuned forest's accuracy and best CV score."""
+    store, row = run_store(spark, folder), _forest_winner(spark, folder)
+    run_id = store.new_run_id()
+    store.log_metrics(run_id, {"accuracy": row["accuracy"], "cv_best_score": row["cv_best_score"]})
+    return store.metrics([run_id])

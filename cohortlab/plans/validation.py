@@ -153,6 +153,30 @@ FROM lab_results GROUP BY analyse_kode, analyse_navn, enhed
 """
 
 
+def harmonised_features_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored spelling of code, name and unit counts for which analyte.
+
+    The code alone decides, without white space of any kind around it and in upper case.
+    ``exact`` marks the spellings that features on stored codes see too.
+    """
+    labs = read_table(spark, folder, "lab_results").groupBy("analyse_kode", "analyse_navn", "enhed").agg(F.count("*").alias("n_rows"))
+    code = F.upper(F.regexp_replace("analyse_kode", r"(?U)^\s+|\s+$", ""))
+    return labs.withColumn("analyte_code", F.nullif(code, F.lit(""))).select(
+        "analyse_kode", "analyse_navn", "enhed", "analyte_code",
+        F.col("analyte_code").isNotNull().alias("counts"),
+        F.coalesce(F.col("analyse_kode") == F.col("analyte_code"), F.lit(False)).alias("exact"),
+        "n_rows",
+    )
+
+
+HARMONISED_FEATURES_CONTRACT_SQL = r"""
+SELECT analyse_kode, analyse_navn, enhed, code AS analyte_code, code IS NOT NULL AS counts,
+       coalesce(code = analyse_kode, false) AS exact, count(*) AS n_rows
+FROM (SELECT *, nullif(upper(regexp_replace(analyse_kode, '^[\s\x0B\x{85}\pZ]+|[\s\x0B\x{85}\pZ]+$', '', 'g')), '') AS code
+      FROM lab_results) GROUP BY ALL
+"""
+
+
 def contact_type_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored contact type with its canonical type, rows and patients."""
     contacts = read_table(spark, folder, "patient_contacts")

@@ -31,6 +31,20 @@ CONTACTS_SCHEMA = T.StructType(
     ]
 )
 
+DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+        T.StructField("contact_key", T.LongType()),
+        T.StructField("change", T.StringType()),
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("dato_ind", T.TimestampNTZType()),
+        T.StructField("kontakttype", T.StringType()),
+        T.StructField("p_diagnose", T.StringType()),
+    ]
+)
+
 LABS_SCHEMA = T.StructType(
     [
         T.StructField("patient_id", T.StringType()),
@@ -78,6 +92,7 @@ METRICS_SCHEMA = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "cancer_registry": SUBJECTS_SCHEMA,
     "patient_contacts": CONTACTS_SCHEMA,
+    "contact_deliveries": DELIVERIES_SCHEMA,
     "lab_results": LABS_SCHEMA,
     "experiment_runs": RUNS_SCHEMA,
     "run_params": PARAMS_SCHEMA,
@@ -90,9 +105,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``length`` and ``modificationTime`` of the file at ``path`` or of all files below it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the files at ``paths`` and of all files below them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
     return files.select("path", "length", "modificationTime")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.operators import cohort as ops
-from cohortlab.session import fresh_path
+from cohortlab.plans.common import data_signature, lasting_path
 from cohortlab.sources.tables import CONTACTS_SCHEMA, LABS_SCHEMA, list_files, read_table, table_path, write_table
 
 
@@ -31,6 +31,18 @@ def table_feed(folder: str, name: str) -> tuple[str, str | None]:
     return path, None
 
 
+def feed_place(spark: SparkSession, folder: str, name: str, *others: str) -> tuple[str, str, str | None]:
+    """Where the job on feed ``name`` keeps its state and result, and where to stream the feed from.
+
+    The place is the same for every run, so a job continues from its checkpoint and reads only
+    new files of a table stored as a directory. A table in a single file, and the tables
+    ``others`` that the job looks up, start the job anew when they change.
+    """
+    source, pattern = table_feed(folder, name)
+    fixed = [*others, *([name] if pattern else [])]
+    return lasting_path(spark, folder, "streams", *([data_signature(folder, fixed)] if fixed else [])), source, pattern
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -68,8 +80,8 @@ def dedup_labs_stream(spark: SparkSession, source: str, out: str, checkpoint: st
 
 def lab_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The lab feed of ``folder`` deduplicated as a stream; returns the passed rows."""
-    base = fresh_path(spark, "streams", "lab_dedup")
-    source, pattern = table_feed(folder, "lab_results")
+    place, source, pattern = feed_place(spark, folder, "lab_results")
+    base = f"{place}/lab_dedup"
     dedup_labs_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
     return spark.read.schema(LABS_SCHEMA).parquet(f"{base}/table")
 
@@ -102,8 +114,8 @@ def contact_counts_stream(spark: SparkSession, source: str, out: str, checkpoint
 
 def contact_stream_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Contact counts per patient maintained from the contact feed of ``folder``."""
-    base = fresh_path(spark, "streams", "contact_counts")
-    source, pattern = table_feed(folder, "patient_contacts")
+    place, source, pattern = feed_place(spark, folder, "patient_contacts")
+    base = f"{place}/contact_counts"
     contact_counts_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
     return spark.read.parquet(f"{base}/table")
 
@@ -146,9 +158,9 @@ def alc_features_stream(spark: SparkSession, source: str, subjects: DataFrame, o
 
 def lab_stream_alc_features(spark: SparkSession, folder: str) -> DataFrame:
     """ALC features of registered patients maintained from the lab feed of ``folder``."""
-    base = fresh_path(spark, "streams", "alc_features")
     subjects = read_table(spark, folder, "cancer_registry")
-    source, pattern = table_feed(folder, "lab_results")
+    place, source, pattern = feed_place(spark, folder, "lab_results", "cancer_registry")
+    base = f"{place}/alc_features"
     alc_features_stream(spark, source, subjects, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
     return spark.read.parquet(f"{base}/table").select("patient_id", "alc_max", "alc_min", "alc_antal_proever")
 
@@ -197,8 +209,8 @@ def monthly_alc_stream(spark: SparkSession, source: str, out: str, checkpoint: s
 
 def lab_monthly_alc_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Completed monthly ALC summaries from the lab feed of ``folder``."""
-    base = fresh_path(spark, "streams", "monthly_alc")
-    source, pattern = table_feed(folder, "lab_results")
+    place, source, pattern = feed_place(spark, folder, "lab_results")
+    base = f"{place}/monthly_alc"
     monthly_alc_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
     return spark.read.parquet(f"{base}/table").select(
         F.col("sample_month").cast("timestamp_ntz").alias("sample_month"), "n_results", "n_values", "mean_result"

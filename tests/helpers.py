@@ -28,6 +28,15 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def stored_rows(folder: str, sql: str) -> pd.DataFrame:
+    """``duckdb_rows`` over tables that Spark stored as directories."""
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    return con.execute(sql).df()
+
+
 def _norm(v):
     if v is None:
         return None

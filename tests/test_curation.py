@@ -1,9 +1,10 @@
 """Upserts, incremental refresh and the partitioned sink against DuckDB SQL and round trips."""
 
 import pytest
-from helpers import assert_same_rows, duckdb_rows
+from helpers import assert_same_rows, duckdb_rows, stored_rows
 from pyspark.sql import functions as F
 
+from cohortlab.operators.upsert import BatchStore
 from cohortlab.plans import cohort, curation
 
 
@@ -20,8 +21,6 @@ def test_lab_upsert_matches_duckdb_sql(spark, request, which):
 
 
 def test_lab_upsert_does_not_depend_on_batching(spark, odd, tmp_path):
-    from cohortlab.operators.upsert import BatchStore
-
     labs = spark.read.parquet(f"{odd}/lab_results.parquet").where(F.col("proevedato").isNotNull())
     one = BatchStore(spark, str(tmp_path / "one"))
     one.append(0, labs)
@@ -74,3 +73,38 @@ def test_refresh_resumes_after_a_restart(spark, odd, tmp_path):
     assert again.version == 2
     got = again.current().select(*ops.FEATURE_COLUMNS)
     assert_same_rows(got, duckdb_rows(odd, cohort.FEATURE_MATRIX_SQL), rel=1e-7, abs_tol=1e-7)
+
+
+def test_empty_lab_tables_and_missing_arrival_times(spark, odd, tmp_path):
+    labs = spark.read.parquet(f"{odd}/lab_results.parquet").limit(400)
+    unknown = labs.withColumn("modtaget", F.when(F.xxhash64("patient_id", "resultat") % 2 == 0, F.col("modtaget")))
+    for name, rows in (("none", labs.limit(0)), ("unknown", unknown), ("never", labs.withColumn("modtaget", F.lit(None).cast("timestamp_ntz")))):
+        folder = f"{tmp_path}/{name}"
+        rows.write.parquet(f"{folder}/lab_results.parquet")
+        for table in ("cancer_registry", "patient_contacts"):
+            spark.read.parquet(f"{odd}/{table}.parquet").limit(100).write.parquet(f"{folder}/{table}.parquet")
+        labs_sql = curation.LAB_RESULTS_UPSERT_SQL.replace("modtaget DESC", "modtaget DESC NULLS LAST")
+        assert_same_rows(curation.lab_results_upsert(spark, folder), stored_rows(folder, labs_sql))
+        refreshed = curation.incremental_feature_refresh(spark, folder)
+        assert_same_rows(refreshed, stored_rows(folder, cohort.FEATURE_MATRIX_SQL), rel=1e-7, abs_tol=1e-7)
+
+
+def test_an_upsert_that_stopped_goes_on_where_it_was(spark, sf001, tmp_path, monkeypatch):
+    spark.read.parquet(f"{sf001}/lab_results.parquet").limit(900).write.parquet(f"{tmp_path}/lab_results.parquet")
+    whole, written = BatchStore.append, []
+
+    def counted(store, batch_id, rows):
+        if len(written) == 3:
+            raise RuntimeError("stopped")
+        new = whole(store, batch_id, rows)
+        written.append((store.path, batch_id, new))
+        return new
+
+    monkeypatch.setattr(BatchStore, "append", counted)
+    with pytest.raises(RuntimeError):
+        curation.lab_results_upsert(spark, str(tmp_path))
+    first = set(written)
+    monkeypatch.setattr(BatchStore, "append", lambda store, batch_id, rows: written.append((store.path, batch_id, whole(store, batch_id, rows))))
+    got = curation.lab_results_upsert(spark, str(tmp_path))
+    assert {(path, batch) for path, batch, new in written[3:] if not new} == {(path, batch) for path, batch, _ in first}
+    assert_same_rows(got, stored_rows(str(tmp_path), curation.LAB_RESULTS_UPSERT_SQL))

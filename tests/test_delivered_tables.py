@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.plans import curation, training, tuning, validation
-from cohortlab.plans.common import new_version
+from cohortlab.plans.common import publish, published
 from cohortlab.session import work_path
 
 SUBJECTS = "patient_id string, koen string, alder_ved_diagnose string, diagnosedato string, icd10_primaer string, progression_speed_latent long"
@@ -74,7 +74,9 @@ def test_empty_and_missing_codes_stay_apart(spark, tmp_path):
     assert sorted(map(str, (r["analyse_kode"] for r in stored.collect()))) == ["", "N/1", "N/1", "None"]
 
 
-def test_an_earlier_written_table_still_reads_after_another_run(spark):
-    first = new_version(spark, spark.range(3), "numbers")
-    new_version(spark, spark.range(5), "numbers")
+def test_an_earlier_written_table_still_reads_after_another_run(spark, tmp_path):
+    folder = str(tmp_path)
+    first = publish(spark, folder, "numbers", spark.range(3))
+    publish(spark, folder, "numbers", spark.range(5))
     assert first.count() == 3
+    assert published(spark, folder, "numbers").read("numbers").count() == 5

@@ -1,14 +1,25 @@
-"""Recording runs, parameters and metrics: existing rows stay, new rows are exactly the logged ones."""
+"""Recording runs, parameters, metrics and models: existing rows and files stay, and later jobs find the new ones."""
 
 import datetime as dt
+import os
 
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from cohortlab.plans import tuning
+from cohortlab.plans import training, tuning
+from cohortlab.plans.common import model_registry, run_store
+from cohortlab.sources.runs import RUNS, ModelRegistry, RunStore
+
+
+def files_below(path):
+    paths = [os.path.join(folder, f) for folder, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    return {p: os.stat(p).st_mtime_ns for p in paths}
 
 
 def test_log_run_appends_two_finished_runs(spark, sf001):
-    before = spark.read.parquet(f"{sf001}/experiment_runs.parquet").select(*tuning.RUN_COLUMNS)
+    before = spark.read.parquet(f"{sf001}/experiment_runs.parquet").select(*RUNS.names)
     after = tuning.log_run_query(spark, sf001)
     assert before.exceptAll(after).count() == 0
     new = after.exceptAll(before).collect()
@@ -16,16 +27,66 @@ def test_log_run_appends_two_finished_runs(spark, sf001):
     assert all(r["experiment"] == tuning.EXPERIMENT and r["status"] == "FINISHED" for r in new)
     assert all(r["end_time"] >= r["start_time"] for r in new)
     assert after.select("run_id").distinct().count() == after.count()
+    # a second job adds its runs to the first one's
+    again = tuning.log_run_query(spark, sf001)
+    recorded = run_store(spark, sf001).runs()
+    for runs in (after, again):
+        assert runs.exceptAll(recorded).count() == 0
+    assert recorded.join(after.unionAll(again), "run_id", "left_semi").count() == before.count() + 4
 
 
-def test_params_and_metrics_are_appended_as_text_and_values(spark, sf001):
-    store = tuning.tracking_store(spark, sf001)
-    tuning.log_params(store["params"], spark, "run-x", {"n_estimators": 100, "max_depth": None, "C": 1.0, "test_size": 0.25})
-    tuning.log_metrics(store["metrics"], spark, "run-x", {"accuracy": 0.875, "cv_best_score": 0.5})
-    params = {r["key"]: r["value"] for r in spark.read.parquet(store["params"]).where(F.col("run_id") == "run-x").collect()}
+def test_rows_are_appended_without_touching_existing_files(spark, sf001, tmp_path):
+    store, start = RunStore(spark, str(tmp_path), sf001), dt.datetime.now()
+    first = store.log_run("2020", "a", start, None, "RUNNING")  # an experiment named like a number
+    store.log_params(first, {"n_estimators": 100, "max_depth": None, "C": 1.0, "test_size": 0.25})
+    store.log_metrics(first, {"accuracy": 0.875, "cv_best_score": 0.5})
+    known = files_below(tmp_path)
+    other = RunStore(spark, str(tmp_path), sf001)  # another job
+    second = other.log_run("2020", "b", start, start, "FINISHED", "somewhere")
+    other.log_params(second, {"C": 2.0})
+    other.log_metrics(second, {"accuracy": 1})
+    assert {k: v for k, v in files_below(tmp_path).items() if k in known} == known
+    assert {r["run_name"]: r["model_path"] for r in store.runs().where("experiment = '2020'").collect()} == {"a": None, "b": "somewhere"}
+    params = {r["key"]: r["value"] for r in store.params().where(F.col("run_id") == first).collect()}
     assert params == {"n_estimators": "100", "max_depth": "None", "C": "1.0", "test_size": "0.25"}
-    metrics = spark.read.parquet(store["metrics"]).where(F.col("run_id") == "run-x").collect()
-    assert {r["key"]: r["value"] for r in metrics} == {"accuracy": 0.875, "cv_best_score": 0.5}
-    assert all(r["step"] == 0 and r["logged_at"] <= dt.datetime.now() for r in metrics)
-    original = spark.read.parquet(f"{sf001}/run_params.parquet")
-    assert original.exceptAll(spark.read.parquet(store["params"])).count() == 0
+    found = store.metrics([first]).where(F.col("run_id").isin(first, second)).collect()
+    assert {r["key"]: r["value"] for r in found} == {"accuracy": 0.875, "cv_best_score": 0.5}
+    assert all(r["step"] == 0 and r["logged_at"] <= dt.datetime.now() for r in found)
+    for name, table in (("run_params", store.params()), ("run_metrics", store.metrics())):
+        assert spark.read.parquet(f"{sf001}/{name}.parquet").exceptAll(table).count() == 0
+    with pytest.raises(ValueError):
+        store.log_run("x", "c", start, None, "DONE")
+
+
+def test_models_are_found_by_name_and_version(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    model = lambda n: PipelineModel(stages=[SQLTransformer(statement=f"SELECT {n} AS n FROM __THIS__")])
+    value = lambda *which: registry.load("m", *which).transform(spark.range(1)).first()["n"]
+    for k, version in ((1, None), (2, None), (2015, 2015)):
+        registry.save("m", model(k), version)
+    assert registry.versions("m") == [1, 2, 2015]
+    assert [value(1), value(2), value(2015), value()] == [1, 2, 2015, 2015]
+    with pytest.raises(ValueError):
+        registry.save("m", model(9), 2)
+    with pytest.raises(LookupError):
+        registry.load("m", 3)
+
+
+def test_scoring_new_patients_with_a_saved_model(spark, sf001, tmp_path, monkeypatch):
+    def stored(rows):
+        for name in training.COHORT_TABLES:
+            df = spark.read.parquet(f"{sf001}/{name}.parquet").where(rows)
+            df.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    stored("patient_id < 'SYNT-01000'")
+    before = {(r["patient_id"], r["model"]): r["probability"] for r in training.batch_scoring(spark, str(tmp_path)).collect()}
+    stored("patient_id >= 'SYNT-01000'")
+
+    def refitted(*_, **__):
+        raise AssertionError("a model was fitted")
+
+    monkeypatch.setattr(training, "fit_pipeline", refitted)
+    after = {(r["patient_id"], r["model"]): r["probability"] for r in training.batch_scoring(spark, str(tmp_path)).collect()}
+    assert len(after) > len(before) > 0
+    assert all(abs(after[k] - v) < 1e-12 for k, v in before.items())
+    assert model_registry(spark, str(tmp_path)).versions("logistic") == [1]

@@ -9,6 +9,7 @@ from helpers import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
 from cohortlab.operators import splits
+from cohortlab.sources.runs import RunStore
 from cohortlab.plans import training, tuning
 
 SQL_CASES = [
@@ -156,9 +157,9 @@ def test_small_search_ranks_refits_and_reloads(spark, tmp_path):
 
     model = PipelineModel.load(f"{out}/models/{tuning.LOGISTIC_RUN}")
     assert model.stages[0].stats["scaling"]
-    store = tuning.tracking_store(spark, folder)
-    tuning.record_comparison(spark, folder, store, out=out)
-    runs = spark.read.parquet(store["runs"]).where(F.col("experiment") == tuning.EXPERIMENT).collect()
+    store = RunStore(spark, str(tmp_path / "runs"), folder)
+    own = tuning.record_comparison(spark, out, store)
+    runs = store.runs().where(F.col("experiment") == tuning.EXPERIMENT).where(F.col("run_id").isin(own)).collect()
     assert sorted(r["run_name"] for r in runs) == sorted([tuning.FOREST_RUN, tuning.LOGISTIC_RUN])
     rows = tuning._design(tuning.split_table(spark, folder))
     for i, r in enumerate(runs):
