@@ -1,16 +1,15 @@
-"""Removal of repeated byte strings by sorting suffixes bucket by bucket.
-
-A suffix counts by its first ``width`` bytes. Ordering all of them at once would need many
-times the corpus, so sampled places get ranks first: the places whose short string has the
-least fingerprint in a window, chosen alike in every copy of a passage. Suffixes that stay
-tied around equal samples are settled by these ranks alone, whatever the length of the
-tie. Only suffixes at the ends of repeated passages are ordered one by one, each bucket by
-itself.
+"""Removal of byte strings that also occur in an earlier document.
+
+No suffix array is built, and suffixes are not sorted by their bytes. Two strings count as equal
+when their 64-bit fingerprints are. Places are sampled instead: those whose short string has the
+least fingerprint in a window, which copies of a passage share. A sample with the same
+surroundings as an earlier one settles all strings around it at once, whatever the length of
+the passage. Only strings at the ends of repeated passages are fingerprinted one by one and
+compared bucket by bucket.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
