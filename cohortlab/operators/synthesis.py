@@ -2,8 +2,9 @@
 
 Every synthetic subject follows a donor from the registry, so visit counts, gaps between
 visits and the course of results keep the joint distribution of the given tables. Ids are
-new, all dates of a subject move by the same number of weeks, and ages and results
-carry noise. Draws depend on the seed and the donor alone, never on the partitioning.
+drawn by number and say nothing about the donor, all dates of a subject move by the same number
+of weeks, and ages and results carry noise. Draws depend on the seed and the subject alone, never on the
+partitioning; who knows the seed and the registry can find the donors, so it is kept secret.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions import expressions as ex
 from cohortlab.operators import validation as rules
+from cohortlab.operators.ranking import bucketed_rank
+from cohortlab.operators.splits import RANK_BUCKETS
 
 SHIFT_WEEKS = 26
 AGE_NOISE = 2
@@ -26,14 +29,28 @@ def clean(df: DataFrame, table: str) -> DataFrame:
     return df.where(F.size(rules.broken_rules(rules.RULES[table]())) == 0).distinct()
 
 
-def draw_subjects(registry: DataFrame, seed: int) -> DataFrame:
-    """A synthetic subject for each valid patient, with ``donor`` and ``shift`` (days)."""
+def draw_subjects(registry: DataFrame, seed: int, n: int | None = None) -> DataFrame:
+    """``n`` synthetic subjects with ``donor`` and ``shift`` (days), each after a patient drawn with replacement.
+
+    Without ``n`` every valid patient is the donor of one subject.
+    """
     columns = [c for c in registry.columns if c != "patient_id"]
     one = clean(registry, "cancer_registry").groupBy("patient_id").agg(F.min(F.struct(*columns)).alias("r"))
-    people = one.select(F.col("patient_id").alias("donor"), "r.*")
-    number = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), "donor")), 1, 15), 16, 10)
-    weeks = ex.draw_int(ex.keyed_uniform(seed, "shift", "donor"), -SHIFT_WEEKS, SHIFT_WEEKS + 1)
-    years = ex.draw_int(ex.keyed_uniform(seed, "age", "donor"), -AGE_NOISE, AGE_NOISE + 1)
+    people = one.select(F.col("patient_id").alias("donor"), "r.*").withColumn("_draw", ex.keyed_uniform(seed, "donor", "donor"))
+    people = people.withColumn("_bucket", F.floor(F.col("_draw") * RANK_BUCKETS).cast("int"))
+    people = bucketed_rank(people, [], ["_draw", "donor"], "_bucket", "number").drop("_draw", "_bucket")
+    if n is None:
+        people = people.withColumn("subject", F.col("number"))
+    else:
+        donors = people.count()
+        if n and not donors:
+            raise ValueError("the registry holds no valid patient to draw from")
+        drawn = F.floor(ex.keyed_uniform(seed, "subject", "subject") * donors) + 1
+        subjects = registry.sparkSession.range(1, n + 1).select(F.col("id").alias("subject"))
+        people = subjects.withColumn("number", drawn).join(people, "number")
+    number = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), "subject")), 1, 15), 16, 10)
+    weeks = ex.draw_int(ex.keyed_uniform(seed, "shift", "subject"), -SHIFT_WEEKS, SHIFT_WEEKS + 1)
+    years = ex.draw_int(ex.keyed_uniform(seed, "age", "subject"), -AGE_NOISE, AGE_NOISE + 1)
     return (
         people.withColumn("patient_id", ex.format_id("SYNT-", number))
         .withColumn("shift", (weeks * 7).cast("int"))
@@ -58,7 +75,7 @@ def draw_results(labs: DataFrame, subjects: DataFrame, seed: int) -> DataFrame:
     """The donors' valid results, moved in time and with relative noise, never below zero."""
     joined = clean(labs.where(F.col("resultat") != NO_RESULT), "lab_results").withColumnRenamed("patient_id", "donor")
     joined = joined.join(subjects.select("patient_id", "donor", "shift"), "donor")
-    draw = lambda name: ex.keyed_uniform(seed, name, "donor", "proevedato", "analyse_kode")
+    draw = lambda name: ex.keyed_uniform(seed, name, "patient_id", "proevedato", "analyse_kode")
     noisy = F.col("resultat") * ex.draw_normal(draw("size"), draw("angle"), 1.0, RESULT_NOISE)
     return (
         joined.withColumn("resultat", ex.round_value(ex.lower_bound(noisy, 0.0), 2))

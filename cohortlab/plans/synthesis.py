@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,19 @@ from cohortlab.session import fresh_path
 from cohortlab.sources.tables import read_cohort, table_path, write_table
 
 
-def synthesize_cohort(spark: SparkSession, folder: str, out: str, seed: int = 42) -> DataFrame:
-    """Write a synthetic subject, with contacts and results, for each valid patient of ``folder`` below ``out``.
+def synthesize_cohort(spark: SparkSession, folder: str, out: str, n: int | None = None, seed: int | None = None) -> DataFrame:
+    """Write ``n`` synthetic subjects, with contacts and results, after the patients of ``folder`` below ``out``.
 
+    Without ``n`` there is one for each valid patient. The seed is secret and new for every run
+    unless one is given; which patient a subject follows is kept apart from the written tables.
     Returns the violations of each rule and the row count of each written table; any
     violation fails the job.
     """
     registry, contacts, labs = read_cohort(spark, folder)
-    write_table(gen.draw_subjects(registry, seed), f"{out}/donors")
-    subjects = spark.read.parquet(f"{out}/donors")
+    seed = secrets.randbits(60) if seed is None else seed
+    donors = fresh_path(spark, "donors")
+    write_table(gen.draw_subjects(registry, seed, n), donors)
+    subjects = spark.read.parquet(donors)
     write_table(subjects.drop("donor", "shift"), table_path(out, "cancer_registry"))
     write_table(gen.draw_contacts(contacts, subjects), table_path(out, "patient_contacts"))
     write_table(gen.draw_results(labs, subjects, seed), table_path(out, "lab_results"))

@@ -26,3 +26,16 @@ def test_partitioning_does_not_change_the_subjects(spark, sf001):
     registry = spark.read.parquet(f"{sf001}/cancer_registry.parquet")
     a, b = (gen.draw_subjects(registry.repartition(n), 1) for n in (1, 7))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_cohort_of_a_chosen_size(spark, sf001, tmp_path):
+    donors = gen.clean(spark.read.parquet(f"{sf001}/cancer_registry.parquet"), "cancer_registry").select("patient_id").distinct().count()
+    wanted = 2 * donors + 7  # more than there are patients to follow
+    counts = {(r["table_name"], r["rule"]): r["violations"] for r in synthesize_cohort(spark, sf001, str(tmp_path), wanted, 3).collect()}
+    assert counts[("cancer_registry", "rows")] == wanted
+    subjects = spark.read.parquet(f"{tmp_path}/cancer_registry.parquet")
+    assert subjects.select("patient_id").distinct().count() == wanted and "donor" not in subjects.columns
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["cancer_registry.parquet", "lab_results.parquet", "patient_contacts.parquet"]
+    registry = spark.read.parquet(f"{sf001}/cancer_registry.parquet")
+    followed = gen.draw_subjects(registry, 3, wanted).select("donor").distinct().count()
+    assert 0.75 * donors < followed < donors  # drawn with replacement
