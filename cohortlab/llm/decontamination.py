@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, found in suffix arrays of the documents.
 
 Each task sorts the word suffixes of its shard of documents and finds every benchmark window
-there by binary search. Words outside the benchmark's vocabulary end a suffix, so those
-that cannot hold a whole window never enter the array. The benchmark is a stated query set:
-it goes to the tasks in blocks of bounded size, whatever its total.
+there by binary search. Neighbouring windows of an item that also stand side by side in a document
+join into the longest verbatim match, with its place in both. Words outside the benchmark's
+vocabulary end a suffix, so those that cannot hold a whole window never enter the array. The
+benchmark is a stated query set that every task holds whole, in blocks; its size must suit the workers.
 """
 
 from __future__ import annotations
@@ -20,18 +21,24 @@ from pyspark.sql import types as T
 from cohortlab.llm import arrays
 
 WINDOW_WORDS = 10
-#: Bytes of benchmark text that a task holds at once.
+#: Bytes of benchmark text in a block, which is searched at once.
 BLOCK_BYTES = 8 << 20
 
 
 @dataclass
 class Block:
-    """The distinct windows of some benchmark items as rows of word codes (0: past the end)."""
+    """The distinct windows of some benchmark items as rows of word codes (0: past the end).
+
+    Window ``k`` stands in the items ``item[ends[k]:ends[k + 1]]``, at the words ``start`` there.
+    """
 
     vocabulary: np.ndarray
     windows: np.ndarray
     sizes: np.ndarray
-    items: list[list[str]]
+    names: list[str | None]
+    ends: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,15 +63,14 @@ def benchmark_block(items: pa.Table, width: int) -> Block:
             sizes.append(np.full(len(found), min(width, b - a)))
             owners.append(np.full(len(found), k))
     if not begins:
-        return Block(vocabulary, np.zeros((0, width), np.int64), np.zeros(0, np.int64), [])
-    size, owner = np.concatenate(sizes), np.concatenate(owners)
-    rows = padded[np.concatenate(begins)[:, None] + np.arange(width)] * (np.arange(width) < size[:, None])
+        none = np.zeros(0, np.int64)
+        return Block(vocabulary, np.zeros((0, width), np.int64), none, [], np.zeros(1, np.int64), none, none)
+    size, owner, begin = np.concatenate(sizes), np.concatenate(owners), np.concatenate(begins)
+    rows = padded[begin[:, None] + np.arange(width)] * (np.arange(width) < size[:, None])
     rows, first, same = np.unique(rows, axis=0, return_index=True, return_inverse=True)
-    names, holders = items["item_id"].to_pylist(), [set() for _ in range(len(rows))]
-    for row, k in zip(same.ravel().tolist(), owner.tolist(), strict=True):
-        if names[k] is not None:
-            holders[row].add(names[k])
-    return Block(vocabulary, rows, size[first], [sorted(x) for x in holders])
+    order = np.argsort(same.ravel(), kind="stable")
+    ends = np.searchsorted(same.ravel()[order], np.arange(len(rows) + 1))
+    return Block(vocabulary, rows, size[first], items["item_id"].to_pylist(), ends, owner[order], (begin - words[owner])[order])
 
 
 def _keys(rows: np.ndarray, codes: int) -> np.ndarray:
@@ -120,38 +126,52 @@ def matches(block: Block, values: np.ndarray, words: np.ndarray) -> tuple[np.nda
     return suffixes[ranks], found
 
 
+def longest_matches(block: Block, at: np.ndarray, window: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows that stand side by side in a text and an item, joined: item, word in it, word, length."""
+    counts = np.diff(block.ends)[window]
+    index = np.repeat(block.ends[window] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    place, size = np.repeat(at, counts), np.repeat(block.sizes[window], counts)
+    item, start = block.item[index], block.start[index]
+    order = np.lexsort((place, start - place, item))
+    place, size, item, start = place[order], size[order], item[order], start[order]
+    text = np.searchsorted(words, place, "right")
+    joined = (np.diff(item) == 0) & (np.diff(start) == 1) & (np.diff(place) == 1) & (np.diff(text) == 0)
+    first = np.flatnonzero(np.concatenate([[True], ~joined])) if len(place) else np.zeros(0, np.int64)
+    last = np.append(first[1:], len(place))[: len(first)] - 1
+    return item[first], start[first], place[first], place[last] + size[last] - place[first]
+
+
+_MATCHES = "array<struct<item_id: string, item_word: long, word: long, length: long>>"
+
+
 def _checked(blocks: list, at_text: int, carried: list[bool]):
+    kind = pa.list_(pa.struct([("item_id", pa.string()), *((name, pa.int64()) for name in ("item_word", "word", "length"))]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = arrays.text_bytes(batch.column(at_text))
             for low, high, part, places in arrays.pieces(data, offsets, 4 << 20):
                 starts, ends, words = arrays.word_spans(part, places, arrays.ALNUM)
                 values = arrays.span_hashes(part, starts, ends, lower=True)
-                change, items = np.zeros(len(values) + 1, np.int64), [set() for _ in range(high - low)]
+                change, found = np.zeros(len(values) + 1, np.int64), [[] for _ in range(high - low)]
                 for block in blocks:
                     at, window = matches(block.value, values, words)
                     np.add.at(change, at, 1)
                     np.add.at(change, at + block.value.sizes[window], -1)
-                    text = np.searchsorted(words, at, "right") - 1
-                    for k, w in set(zip(text.tolist(), window.tolist(), strict=True)):
-                        items[k].update(block.value.items[w])
+                    item, start, place, length = longest_matches(block.value, at, window, words)
+                    text = np.searchsorted(words, place, "right") - 1
+                    rows = (text, item, start, place - words[text], length)
+                    for k, own, *match in zip(*(x.tolist() for x in rows), strict=True):
+                        found[k].append((block.value.names[own], *match))
                 hit = np.cumsum(change[:-1]) > 0
-                edge = np.flatnonzero(hit & ~np.concatenate([[False], hit[:-1]]) | hit & np.isin(np.arange(len(hit)), words))
-                runs = np.minimum(
-                    np.append(np.flatnonzero(~hit), len(hit))[np.searchsorted(np.flatnonzero(~hit), edge)],
-                    words[np.searchsorted(words, edge, "right").clip(max=len(words) - 1)],
-                ) - edge
-                longest = np.zeros(high - low, np.int64)
-                np.maximum.at(longest, np.searchsorted(words, edge, "right") - 1, runs)
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(c.slice(low, high - low) for k, c in enumerate(batch.columns) if carried[k]),
                         pa.array(np.diff(words)),
                         pa.array(np.diff(np.concatenate([[0], np.cumsum(hit)])[words])),
-                        pa.array(longest),
-                        pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+                        pa.array([sorted(x, key=lambda m: (m[2], m[0] or "", m[1])) for x in found], kind),
                     ],
-                    [*(c for k, c in enumerate(batch.schema.names) if carried[k]), "n_words", "n_hit", "longest", "items"],
+                    [*(c for k, c in enumerate(batch.schema.names) if carried[k]), "n_words", "n_hit", "matches"],
                 )
 
     return run
@@ -164,10 +184,10 @@ def find_benchmark_passages(
 
     Words are runs of ASCII letters and digits and of all characters above ASCII, with A-Z as
     a-z. Every run of ``width`` words of an item is a window; an item with fewer words is one
-    window. Returns ``columns`` of ``docs``, ``n_words``, ``n_hit`` (words inside a window that occurs),
-    ``longest`` (the longest run of such words) and ``items``, the ids as text of the
-    items with such a window. Null texts have no words; items without an id mark
-    words but are not named. Repeated items and rows count like single ones.
+    window. Returns ``columns`` of ``docs``, ``n_words``, ``n_hit`` (words inside a window that occurs)
+    and ``matches``, each longest verbatim match of a window or more: ``item_id`` as text, its first
+    word in the item and in the document (from 0) and its ``length`` in words. Null texts have no
+    words; matches of items without an id have none either. Repeated items match once each.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -176,8 +196,7 @@ def find_benchmark_passages(
     for k in range(count):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k)
         blocks.append(spark.sparkContext.broadcast(benchmark_block(own.toArrow(), width)))
-    found = [T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()), T.StructField("longest", T.LongType())]
-    found.append(T.StructField("items", T.ArrayType(T.StringType())))
+    found = T.StructType.fromDDL(f"n_words long, n_hit long, matches {_MATCHES}").fields
     texts = docs.select(*dict.fromkeys([*columns, "text"]))
     carried = [name in columns for name in texts.columns]
     kept = [x for x, own in zip(texts.schema.fields, carried, strict=True) if own]

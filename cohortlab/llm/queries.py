@@ -76,14 +76,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the benchmark each document holds."""
     found = decontamination.find_benchmark_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
-    return found.select(
+    named = F.array_sort(F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item_id"]))))
+    return found.withColumn("items", named).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest",
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["length"])), F.lit(0)).alias("longest"),
     )
 
 

@@ -158,8 +158,31 @@ def test_benchmark_passages(spark, rows, docs):
                     hit |= set(range(p, p + len(window)))
                     found |= names
         want.append((k, len(words), len(hit), sorted(found)))
-    got = decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
-    assert in_order(got.drop("longest").collect()) == in_order(want)
+    found = decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = [(r.doc_id, r.n_words, r.n_hit, sorted({m.item_id for m in r.matches})) for r in found]
+    assert in_order(got) == in_order(want)
+
+    def longest(words, item):
+        """Every run of equal words that cannot grow, if it holds a window."""
+        for a in range(len(words)):
+            for b in range(len(item)):
+                if words[a] == item[b] and (a == 0 or b == 0 or words[a - 1] != item[b - 1]):
+                    n = next((k for k, (x, y) in enumerate(zip(words[a:], item[b:])) if x != y), min(len(words) - a, len(item) - b))
+                    if n >= min(10, len(item)):
+                        yield b, a, n
+
+    texts = [(k, text) for k, text in rows if k is not None and k < 60]
+    want = [(k, str(i), *m) for k, text in texts for i, item in items for m in longest(plain_words(text), plain_words(item))]
+    assert in_order((r.doc_id, *m) for r in found if r.doc_id is not None and r.doc_id < 60 for m in r.matches) == in_order(want)
+
+
+def test_matches_of_items_that_touch_are_told_apart(spark):
+    word = lambda a, b: " ".join(f"w{k}" for k in range(a, b))
+    items = spark.createDataFrame([(1, word(0, 15)), (2, word(30, 50)), (None, "x y")], "item_id long, text string")
+    docs = spark.createDataFrame([(7, f"a {word(2, 14)} {word(30, 45)} x Y"), (8, word(0, 9)), (9, None)], SCHEMA)
+    found = {r.doc_id: (r.n_hit, [tuple(m) for m in r.matches]) for r in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert found == {7: (29, [("1", 2, 1, 12), ("2", 0, 13, 15), (None, 0, 28, 2)]), 8: (0, []), 9: (0, [])}
+    assert decontamination.find_benchmark_passages(docs, items.limit(0)).where("n_hit = 0 and size(matches) = 0").count() == 3
 
 
 def test_exact_copies_and_repeated_batches(spark, rows, docs, tmp_path):
