@@ -28,8 +28,8 @@ RULES = {
 LABELLED = 20_000
 FEATURES = (
     "length", "host_length", "depth", "labels", "digit_ratio", "mark_ratio", "entropy", "parameters",
-    "ending_share", "domain_share", "domain_blocked",
-)
+    "ending_share", "domain_share", "domain_blocked", "folder_blocked", "section_blocked",
+)
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -52,27 +52,42 @@ def _count(text: Column, character: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(character), F.lit("")))
 
 
+def _blocked_rates(labelled: DataFrame, by: str) -> DataFrame:
+    """For each value of ``by`` the rate of blocked examples, drawn towards one half where there are few.
+
+    ``rate_0`` and ``rate_1`` leave out the examples of that half, so that no example is judged by its own label.
+    """
+    rate = lambda own: (F.sum(F.when(own, F.col("blocked")).otherwise(0.0)) + 1) / (F.count_if(own) + 2)
+    halves = [rate(F.col("half") != k).alias(f"rate_{k}") for k in (0, 1)]
+    return labelled.groupBy(F.col(by).alias("value")).agg(rate(F.lit(True)).alias("rate"), *halves)
+
+
 def with_features(pages: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Lexical features of ``url``, and how common its host's endings are among all pages.
+    """Lexical features of ``url``, how common its host's endings are among all pages, and how
+    often examples of the same domain, first folder of the path or both ending and folder are blocked.
 
-    ``labelled`` has ``host`` and ``blocked`` (0 or 1) of the examples; a domain's rate of blocked
-    ones is drawn towards one half where there are few.
+    ``labelled`` has ``url``, ``host``, ``path`` and ``blocked`` (0 or 1) of the examples.
     """
     url, size = F.coalesce("url", F.lit("")), F.greatest(F.length("url"), F.lit(1))
     parts = F.split("host", r"\.")
     ending = lambda n: F.concat_ws(".", F.slice(parts, F.greatest(F.size(parts) - n + 1, F.lit(1)), n))
-    pages = pages.withColumn("ending", ending(1)).withColumn("domain", ending(2))
+    folder = F.lower(F.regexp_extract("path", "^/([^/]*)/", 1))
+    named = lambda df: df.withColumns({"ending": ending(1), "domain": ending(2), "folder": folder}).withColumn("section", F.concat_ws("/", "ending", "folder"))
+    pages = named(pages)
     common = pages.groupBy("ending", "domain").agg(F.count("*").alias("n"))
-    rates = labelled.withColumn("domain", ending(2)).groupBy("domain").agg(((F.sum("blocked") + 5) / (F.count("*") + 10)).alias("domain_blocked"))
     total = F.lit(common.agg(F.sum("n")).first()[0])
     endings = common.groupBy("ending").agg(F.sum("n").alias("of_ending"))
-    shares = common.join(endings, "ending").join(rates, "domain", "left")
-    shares = shares.select(
-        "domain",
-        (F.col("of_ending") / total).alias("ending_share"),
-        (F.col("n") / total).alias("domain_share"),
-        F.coalesce("domain_blocked", F.lit(0.5)).alias("domain_blocked"),
+    shares = common.join(endings, "ending").select(
+        "domain", (F.col("of_ending") / total).alias("ending_share"), (F.col("n") / total).alias("domain_share")
     )
+    labelled = named(labelled).withColumn("half", F.pmod(F.xxhash64("url"), F.lit(2)))
+    halves = labelled.select(F.col("url").alias("example"), "half")
+    pages = pages.join(halves, pages["url"] == halves["example"], "left").drop("example")
+    for name in ("domain", "folder", "section"):
+        rates = _blocked_rates(labelled, name)
+        rate = F.when(F.col("half") == 0, F.col("rate_0")).when(F.col("half") == 1, F.col("rate_1")).otherwise(F.col("rate"))
+        pages = pages.join(rates, pages[name] == rates["value"], "left").withColumn(f"{name}_blocked", F.coalesce(rate, F.lit(0.5)))
+        pages = pages.drop("value", "rate", "rate_0", "rate_1")
     letters = F.array_distinct(F.split(url, ""))
     entropy = F.aggregate(
         F.transform(letters, lambda c: (size - F.length(F.replace(url, c, F.lit("")))) / size),
@@ -105,7 +120,7 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, labelled: int = LABEL
     judged = with_host_and_path(pages.select(*own)).withColumn("rule", rule_of(rules))
     verdict = reduce(lambda c, r: F.when(F.col("rule") == r, rules[r]).otherwise(c), rules, F.lit(None).cast("string"))
     judged = judged.withColumn("verdict", verdict)
-    sample = judged.where("rule is not null").select("url", "host", (F.col("verdict") == "block").cast("double").alias("blocked"))
+    sample = judged.where("rule is not null").select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("blocked"))
     sample = stored(sample.distinct().orderBy(F.xxhash64("url"), "url").limit(labelled), "labelled-urls")
     kinds = [r[0] for r in sample.select("blocked").distinct().collect()]
     if len(kinds) < 2:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortlab.llm import decontamination, exact_dedup, licenses, near_duplicates, packing, passage_dedup, quality
@@ -287,3 +288,28 @@ def test_urls(spark):
     assert [found[k].rule for k in range(7)] == ["example.org/es/", "com/de/", "com/fr/", None, None, "example.org/en/1", None]
     assert (found[0].host, found[0].path, found[4].host) == ("a.example.org", "/es/1", "")
     assert all(r.verdict in ("allow", "block") for r in found.values())
+
+
+def test_urls_without_a_rule_are_judged_like_the_examples(spark):
+    # made-up addresses: below .com rules decide by the first folder, below .net nothing does
+    urls = [f"http://{host}{k}.{end}/{folder}/{k * 37}" for end in ("com", "net") for k in range(150) for host, folder in (("a", "fr"), ("b", "de"))]
+    found = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    own = [r for r in found if r.rule is None]
+    assert len(own) == 300
+    assert sum((r.verdict == "block") == ("/de/" in r.url) for r in own) >= 285
+
+
+def test_labels_of_urls_held_out(spark, sf001):
+    """Trees fitted on half of the examples against always giving the more common verdict."""
+    pages = spark.read.parquet(f"{sf001.replace('sf0.01', 'sf0.1')}/pages.parquet").select("url").distinct()
+    known = {r.url: r.verdict for r in url_filter.judge(pages).where("rule is not null").collect()}
+    hidden = {r.url for r in pages.where("pmod(xxhash64(url, 1), 2) = 0").collect()} & set(known)
+    rule_of = url_filter.rule_of
+    url_filter.rule_of = lambda rules: F.when(F.pmod(F.xxhash64("url", F.lit(1)), F.lit(2)) != 0, rule_of(rules))
+    try:
+        found = {r.url: r.verdict for r in url_filter.judge(pages).collect()}
+    finally:
+        url_filter.rule_of = rule_of
+    right = sum(found[u] == known[u] for u in hidden) / len(hidden)
+    allowed = sum(known[u] == "allow" for u in hidden) / len(hidden)
+    assert right > max(allowed, 1 - allowed) + 0.1
