@@ -1,17 +1,20 @@
-"""Licence notices in texts, found by matching statistics against an automaton of templates.
-
-A generalised suffix automaton holds every run of words of all licence templates. A text
-streams through it once and yields, for each word, the longest run ending there that some
-template has. Long matches that follow each other in text and template are chained, and
-the share of a template that a chain covers decides on its label.
+"""Licence texts in documents, found by matching statistics against an automaton of templates.
+
+Each paragraph of the licence texts in ``license_texts`` is a template, so a document that
+quotes only a disclaimer or one section is recognised too. A generalised suffix automaton
+holds every run of words of all templates. A text streams through it once and yields, for
+each word, the longest run ending there that some template has. Long matches that follow
+each other in text and template are chained, and the share of a template that a chain covers
+decides on its label.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -27,32 +30,26 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Notices and opening terms of public licences, by label.
-TEMPLATES = {
-    "apache": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-    "compliance with the License. You may obtain a copy of the License at "
-    "http://www.apache.org/licenses/LICENSE-2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-    "that the following conditions are met: Redistributions of source code must retain the above copyright notice, "
-    "this list of conditions and the following disclaimer.",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
-    "any later version.",
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-    "documentation files (the Software), to deal in the Software without restriction, including without limitation the "
-    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
-    "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
-}
 #: Words of the shortest match that counts, words of text between chained matches, share of a template.
 MATCH, GAP, SHARE = 4, 8, 0.5
+#: Words of the shortest paragraph that is a template; headings and single clauses say too little.
+PARAGRAPH = 12
 
 
 def _words(text: str) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text))
 
 
+@lru_cache(maxsize=1)
+def license_passages() -> tuple[tuple[str, str], ...]:
+    """The label and text of each paragraph of the licence texts that come with the library."""
+    found = []
+    for file in sorted(resources.files("cohortlab.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        paragraphs = re.split(r"\n\s*\n", file.read_text(encoding="utf-8"))
+        found += [(file.name.removesuffix(".txt"), p) for p in paragraphs if len(_words(p)) >= PARAGRAPH]
+    return tuple(found)
+
+
 @dataclass
 class State:
     """A class of runs of words that end at the same places of the templates."""
@@ -157,17 +154,18 @@ _RESULT = (
 
 
 def find_licenses(
-    docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, share: float = SHARE
+    docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: Sequence[tuple[str, str]] | None = None, share: float = SHARE
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``phrases`` and ``spans`` for each row of ``docs`` (``doc_id``, ``text``).
 
     Words are runs of ASCII letters and digits and of all characters above ASCII, with A-Z as
     a-z. ``phrases`` lists every place (a word number from 0) where the words of a phrase stand
-    in a row. ``spans`` lists stretches that cover at least ``share`` of a template; where
+    in a row. ``templates`` are pairs of label and text, by default the paragraphs of common
+    licences. ``spans`` lists stretches that cover at least ``share`` of a template; where
     several chains of a template reach it, each is a span. Null texts have no words, and
     repeated rows get the same answer each.
     """
-    own_phrases, own_templates = tuple(phrases.items()), tuple(templates.items())
+    own_phrases, own_templates = tuple(phrases.items()), license_passages() if templates is None else tuple(templates)
     phrase_texts = tuple((label, phrase) for phrase, label in own_phrases)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -264,7 +264,7 @@ def test_packing_plan_is_best_fit_decreasing():
 
 
 def test_licenses(spark):
-    quoted = licenses.TEMPLATES["bsd"]
+    quoted = next(text for label, text in licenses.license_passages() if label == "bsd")
     texts = ["Under the MIT License, or GNU General Public License. mit license", f"Hello. {quoted.upper()} End", None, "apache", "mit"]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).orderBy("doc_id").collect()
     assert [(p.label, p.word) for p in found[0].phrases] == [("gpl", 5), ("mit", 2), ("mit", 9)]
@@ -272,6 +272,36 @@ def test_licenses(spark):
     assert [r.n_words for r in found[2:]] == [0, 1, 1] and not any(r.phrases or r.spans for r in found[2:])
 
 
+def test_every_license_paragraph_is_recognised_alone(spark):
+    passages = licenses.license_passages()
+    docs = spark.createDataFrame([(k, f"Before. {text} After.") for k, (_, text) in enumerate(passages)], SCHEMA)
+    for r in licenses.find_licenses(docs).collect():
+        assert (passages[r.doc_id][0], 1, 1.0) in {(s.label, s.first_word, s.share) for s in r.spans}
+
+
+def test_license_matches_and_phrases_as_by_trying_every_run(spark, rows, docs):
+    rng = random.Random(8)
+    templates = [[rng.randrange(1, 5) for _ in range(size)] for size in (1, 5, 12, 30, 30)]
+    automaton = licenses.Automaton(templates)
+    runs = {tuple(t[a:b]) for t in templates for a in range(len(t)) for b in range(a + 1, len(t) + 1)}
+    for _ in range(200):
+        words = [rng.randrange(1, 6) for _ in range(40)]
+        starts = [next(a for a in range(b + 1) if a == b or tuple(words[a:b]) in runs) for b in range(len(words) + 1)]
+        ends = [b for b in range(1, len(words) + 1) if b == len(words) or starts[b + 1] > starts[b]]
+        found = list(automaton.matches(words, 3))
+        assert [(a, b) for a, b, _ in found] == [(starts[b], b) for b in ends if b - starts[b] >= 3]
+        assert all(templates[k][end - (b - a) : end] == words[a:b] for a, b, places in found for k, end in places.items())
+
+    phrases = {"zz q": "two", "é": "one", "ab cde ab": "three"}
+    want = []
+    for k, text in rows:
+        words = plain_words(text)
+        named = [(label, p) for phrase, label in phrases.items() for p in range(len(words)) if words[p : p + len(phrase.split())] == phrase.split()]
+        want.append((k, len(words), sorted(named)))
+    found = licenses.find_licenses(docs, phrases).collect()
+    assert in_order((r.doc_id, r.n_words, sorted((p.label, p.word) for p in r.phrases)) for r in found) == in_order(want)
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     found = quality.resample(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
