@@ -6,9 +6,11 @@
    its least id, so candidate edges grow with the documents, not with the pairs; the
    components of these stars are clusters that hold every pair of documents which meet
    in a bucket.
-3. Inside a cluster every pair of sets of suitable size is compared exactly. A large
-   cluster is cut into blocks and each pair of blocks is a task of its own; each task
-   returns a star for each group it links, never all pairs.
+3. A cluster that fits one task is compared there, set by set. In a larger one each document
+   is first compared with the centres of its buckets only. Then just the buckets whose
+   documents are still apart are opened, and there the largest linked group isn't compared
+   within itself. So a large group of near copies costs work in proportion to its size.
+   Each task returns a star for each group it links, never all pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: 32 bands of 4 minima miss a pair at the similarity of 0.75 with a chance of 5 in a million.
 BANDS = 32
-#: Shingles in a block of a cluster; two blocks are compared in one task.
+#: Shingles in a block of documents; two blocks are compared in one task.
 BLOCK_SHINGLES = 500_000
 
 
@@ -105,6 +107,48 @@ def _links(percent: int):
     return run
 
 
+def _compared(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` inside the units of ``members`` (``id``, its shingles ``n``, ``unit``, ``open``).
+
+    Open documents are compared with all others of their unit, the rest with the open ones
+    only. A text is cut into shingles once, however many units it belongs to.
+    """
+    shingles = lambda kind: F.sum(F.when(kind, F.col("n")).otherwise(0))
+    units = members.groupBy("unit").agg(
+        F.ceil(shingles(~F.col("open")) / BLOCK_SHINGLES).cast("int").alias("closed"),
+        F.ceil(shingles(F.col("open")) / BLOCK_SHINGLES).cast("int").alias("opened"),
+    )
+    block = F.expr("cast(if(open, closed + pmod(xxhash64(id), opened), pmod(xxhash64(id), closed)) as int)")
+    first = F.when(F.col("open"), 0).otherwise(F.col("closed"))
+    place = F.struct("unit", block.alias("block"), first.alias("low"), (F.col("closed") + F.col("opened") - 1).alias("high"))
+    places = stored(members.join(units, "unit").groupBy("id").agg(F.collect_list(place).alias("places")), "places")
+    sets = (
+        texts.join(places, "id")
+        .select("text", "id", "places")
+        .mapInArrow(_sets(width), "shingles binary, id long, places array<struct<unit: bigint, block: int, low: int, high: int>>")
+        .where("length(shingles) > 0")
+        .select("shingles", "id", F.inline("places"))
+        .withColumn("other", F.explode(F.sequence("low", "high")))
+        .select("shingles", "id", "unit", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    )
+    return sets.groupBy("unit", "first", "second").applyInArrow(_links(percent), "a long, b long")
+
+
+def _still_apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the ``buckets`` (``band``, ``id``, ``n``) that hold several of the linked ``groups``.
+
+    All but the largest group of a bucket are open. Of buckets with equal members one is returned.
+    """
+    named = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    marks = [F.sum(F.xxhash64("id", F.lit(seed)).cast("decimal(38,0)")) for seed in (0, 1)]
+    parts = named.groupBy("band", "component").agg(F.count("*").alias("rows"), marks[0].alias("x"), marks[1].alias("y"))
+    mixed = parts.groupBy("band").agg(
+        F.max(F.struct("rows", "component"))["component"].alias("largest"), F.count("*").alias("parts"), F.sum("x").alias("x"), F.sum("y").alias("y")
+    )
+    chosen = mixed.where("parts > 1").groupBy("x", "y").agg(F.min(F.struct("band", "largest")).alias("bucket")).select("bucket.*")
+    return named.join(chosen, "band").select("id", "n", F.col("band").alias("unit"), (F.col("component") != F.col("largest")).alias("open"))
+
+
 def near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, bands: int = BANDS
 ) -> DataFrame:
@@ -126,24 +170,20 @@ def near_duplicates(
     full = found.where("n_shingles > 0 and id is not null")
     unique = full.groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     unique = stored(unique, "shingle-sets")
-    keyed = unique.select("id", F.explode("bands").alias("band"))
+    keyed = unique.select("id", F.explode("bands").alias("band")).distinct()
     shared = keyed.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    clusters = connected_components(keyed.join(shared, "band").where("id != least").select("id", "least"))
+    stars = stored(keyed.join(shared.drop("most"), "band"), "buckets")
+    clusters = connected_components(stars.select("id", "least"))
 
     sized = clusters.join(unique.groupBy(F.col("id").alias("node")).agg(F.sum("n").alias("n")), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = sized.join(blocks, "component").select(
-        F.col("node").alias("id"), "component", "blocks", F.expr("cast(pmod(xxhash64(node), blocks) as int)").alias("block")
-    )
-    sets = (
-        texts.join(members, "id")
-        .select("text", "id", "component", "block", "blocks")
-        .mapInArrow(_sets(words), "shingles binary, id long, component long, block int, blocks int")
-        .where("length(shingles) > 0")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("shingles", "id", "component", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    )
-    links = sets.groupBy("component", "first", "second").applyInArrow(_links(percent), "a long, b long")
+    large = sized.groupBy("component").agg((F.sum("n") > BLOCK_SHINGLES).alias("large"))
+    sized = stored(sized.join(large, "component").withColumnRenamed("node", "id"), "clusters")
+    buckets = stars.join(sized.where("large").select("id", "n"), "id")
+    centred = buckets.select("id", "n", F.col("least").alias("unit"), (F.col("id") == F.col("least")).alias("open")).distinct()
+    near = stored(_compared(texts, centred, words, percent), "centre-links")
+    apart = _still_apart(buckets, connected_components(near))
+    whole = sized.where("not large").select("id", "n", F.col("component").alias("unit"), F.lit(True).alias("open"))
+    links = near.unionAll(_compared(texts, whole.unionAll(apart), words, percent))
     groups = connected_components(links).withColumnRenamed("node", "id")
     named = unique.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))

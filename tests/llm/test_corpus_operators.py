@@ -118,7 +118,8 @@ def test_repeated_passages(rows, docs):
     assert in_order(passage_dedup.remove_repeated_passages(docs).collect()) == in_order(want)
 
 
-def test_near_duplicates(rows, docs):
+def linked_groups(rows):
+    """Shingle sets by id and the least id that links reach from each, by comparing all pairs."""
     sets, parent = defaultdict(list), {}
     for k, text in rows:
         words = spaced_words(lowered(text))
@@ -137,12 +138,38 @@ def test_near_duplicates(rows, docs):
             if x and 100 * len(x & y) >= 75 * len(x | y):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
+    return sets, {k: root(k) for k in parent if k is not None}
+
+
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 300])
+def test_near_duplicates(rows, docs, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    sets, groups = linked_groups(rows)
     for r in near_duplicates.near_duplicates(docs).collect():
-        assert r.component_id == (None if r.doc_id is None else root(r.doc_id))
+        assert r.component_id == groups.get(r.doc_id)
         assert r.kept == (r.doc_id == r.component_id)
         assert r.n_shingles in {len(s) for s in sets[r.doc_id]}
 
 
+def test_near_duplicates_in_a_cluster_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1500)
+    rng = random.Random(5)
+    page = [f"w{k}" for k in range(300)]
+    texts = []
+    for family in range(8):  # families share most of a page but link only within, as each copy drifts from the last
+        own = page[:210] + [f"f{family}x{k}" for k in range(90)]
+        for copy in range(12):
+            at = rng.randrange(295)
+            own = [*own[:at], f"c{family}x{copy}", *own[at + 1 :]]
+            texts.append(" ".join(own))
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    _, groups = linked_groups(rows)
+    assert 1 < len(set(groups.values())) < 40
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups
+
+
 def test_benchmark_passages(spark, rows, docs):
     items = [(1, rows[20][1][:90]), (2, "Zz, Q"), (3, None), (3, rows[30][1][10:80]), (4, "nowhere at all")]
     windows = defaultdict(set)
