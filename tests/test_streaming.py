@@ -2,6 +2,7 @@
 stopped midway and restarted from its checkpoint, and the end state must equal the batch
 answer. Repeated deliveries of already seen files must not be counted twice."""
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -77,3 +78,21 @@ def test_monthly_stream_counts_complete_months(spark, odd, tmp_path):
         # A month may lose rows that arrived after the watermark passed it, never gain any.
         assert 0 < row["n_results"] <= exact[month]
     assert sum(r["n_results"] for r in got.values()) >= 0.9 * sum(exact[m] for m in got)
+
+
+def _small_files(spark, kind, row, feed, n=6):
+    """A feed of ``n`` files with one made-up row each; the last repeats the first."""
+    for k in range(n):
+        spark.createDataFrame([row(k % (n - 1))], kind).coalesce(1).write.mode("append").parquet(feed)
+
+
+def _batches(checkpoint):
+    return len([f for f in os.listdir(os.path.join(checkpoint, "commits")) if f.isdigit()])
+
+
+def test_contact_counts_take_many_small_files_in_one_batch(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _small_files(spark, CONTACTS_SCHEMA, lambda k: (f"c{k}", "p", dt.datetime(2020, 1, 1), "Ambulant", "D1"), feed)
+    feeds.contact_counts_stream(spark, feed, out, ckpt)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("p", 5)]
+    assert _batches(ckpt) == 1
