@@ -96,3 +96,19 @@ def test_contact_counts_take_many_small_files_in_one_batch(spark, tmp_path):
     feeds.contact_counts_stream(spark, feed, out, ckpt)
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("p", 5)]
     assert _batches(ckpt) == 1
+
+
+def _lab_row(k):
+    return "p", dt.datetime(2020, 1 + k, 1), "NPU02636", "ALC", float(k), "x", dt.datetime(2020, 12, 2)
+
+
+def test_lab_dedup_takes_many_small_files_in_one_batch_and_keeps_its_state_on_disk(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _small_files(spark, LABS_SCHEMA, _lab_row, feed)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    feeds.dedup_labs_stream(spark, feed, out, ckpt)
+    assert spark.read.parquet(out).count() == 5
+    assert _batches(ckpt) == 1
+    with open(os.path.join(ckpt, "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
