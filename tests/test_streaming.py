@@ -112,3 +112,11 @@ def test_lab_dedup_takes_many_small_files_in_one_batch_and_keeps_its_state_on_di
     with open(os.path.join(ckpt, "offsets", "0")) as f:
         assert "RocksDBStateStoreProvider" in f.read()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_alc_features_take_many_small_files_in_one_batch(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _small_files(spark, LABS_SCHEMA, _lab_row, feed)
+    feeds.alc_features_stream(spark, feed, spark.createDataFrame([("p",)], "patient_id string"), out, ckpt)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("p", 4.0, 0.0, 5)]
+    assert _batches(ckpt) == 1
