@@ -120,3 +120,11 @@ def test_alc_features_take_many_small_files_in_one_batch(spark, tmp_path):
     feeds.alc_features_stream(spark, feed, spark.createDataFrame([("p",)], "patient_id string"), out, ckpt)
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("p", 4.0, 0.0, 5)]
     assert _batches(ckpt) == 1
+
+
+def test_monthly_stream_needs_few_tasks_for_each_batch(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _small_files(spark, LABS_SCHEMA, _lab_row, feed)
+    feeds.monthly_alc_stream(spark, feed, out, ckpt)
+    assert len([d for d in os.listdir(os.path.join(ckpt, "state", "0")) if d.isdigit()]) <= 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
