@@ -11,7 +11,7 @@ from cohortlab.operators.aggregates import guarded_slope, slope_parts
 from cohortlab.operators.joins import join_to_subjects
 from cohortlab.operators.ranking import bucketed_rank
 from cohortlab.plans.common import publish
-from cohortlab.sources.tables import read_cohort, read_table
+from cohortlab.sources.tables import partitions_for, read_cohort, read_table
 
 # Shared DuckDB building blocks of the DuckDB SQL below: distinct registry rows,
 # and whole days between two timestamps, floored.
@@ -388,7 +388,12 @@ GROUP BY patient_id
 def dedup_lab_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct lab row once, with how often it was delivered."""
     labs = read_table(spark, folder, "lab_results")
-    return labs.groupBy(*ops.LAB_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Copies agree in every column, so any of them can deal them out; grouping normalises the result
+    # value first and would shuffle again if that were among them.
+    dealt = labs.repartition(
+        partitions_for(spark, folder, "lab_results"), *[c for c in ops.LAB_COLUMNS if c != "resultat"]
+    )
+    return dealt.groupBy(*ops.LAB_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 DEDUP_LAB_RESULTS_SQL = """

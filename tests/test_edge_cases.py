@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cohortlab.functions.expressions import elapsed_days
 from cohortlab.operators import cohort as ops
 from cohortlab.operators.preprocess import CohortPreprocessor
+from cohortlab.plans import cohort
+from cohortlab.sources.tables import LABS_SCHEMA, list_files, partitions_for
 
 D0 = dt.datetime(2020, 1, 1)
 
@@ -130,3 +132,16 @@ def test_offsets_ignore_daylight_saving_of_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert [(r["d"], r["h"], r["s"]) for r in got] == [(2, 48, 172800.0), (1, 47, 172799.5)]
     assert [r["m"] for r in got] == [dt.datetime(2020, 3, 1), dt.datetime(2020, 10, 1)]
+
+
+def test_distinct_lab_rows_are_dealt_into_parts_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2020, 1, 1)
+    made_up = [("p", day, "NPU02636", "ALC", x, "x", day) for x in (0.0, -0.0, float("nan"), float("nan"), None, None, 1.0)]
+    spark.createDataFrame(made_up, LABS_SCHEMA).write.parquet(f"{tmp_path}/lab_results.parquet")
+    size = list_files(spark, f"{tmp_path}/lab_results.parquet").agg({"length": "sum"}).first()[0]
+    assert partitions_for(spark, str(tmp_path), "lab_results", size) == 1
+    assert partitions_for(spark, str(tmp_path), "lab_results", size // 10) >= 10
+    monkeypatch.setattr(cohort, "partitions_for", lambda *_: 20)
+    found = cohort.dedup_lab_results(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 20  # not the session's 8
+    assert sorted(r["copies"] for r in found.collect()) == [1, 2, 2, 2]
