@@ -365,8 +365,10 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     ids = subjects.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
 
     def orphans(df: DataFrame, name: str) -> DataFrame:
+        # Dealt out once, for counting and joining, into parts that don't grow with the table.
+        dealt = df.select("patient_id").repartition(partitions_for(spark, folder, name), "patient_id")
         # Count per patient first: the anti join then sees one row per patient.
-        per_patient = df.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        per_patient = dealt.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_rows"))
         return per_patient.join(ids, "patient_id", "left_anti").select(
             F.lit(name).alias("table_name"), "patient_id", "n_rows"
         )

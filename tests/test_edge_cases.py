@@ -11,7 +11,7 @@ from cohortlab.functions.expressions import elapsed_days
 from cohortlab.operators import cohort as ops
 from cohortlab.operators.preprocess import CohortPreprocessor
 from cohortlab.plans import cohort
-from cohortlab.sources.tables import LABS_SCHEMA, list_files, partitions_for
+from cohortlab.sources.tables import CONTACTS_SCHEMA, LABS_SCHEMA, SUBJECTS_SCHEMA, list_files, partitions_for
 
 D0 = dt.datetime(2020, 1, 1)
 
@@ -145,3 +145,19 @@ def test_distinct_lab_rows_are_dealt_into_parts_of_a_bounded_size(spark, tmp_pat
     found = cohort.dedup_lab_results(spark, str(tmp_path))
     assert found.rdd.getNumPartitions() == 20  # not the session's 8
     assert sorted(r["copies"] for r in found.collect()) == [1, 2, 2, 2]
+
+
+def test_orphans_are_counted_in_parts_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    labs = [(p, D0, "A", "a", 1.0, "x", D0) for p in ("p", "q", "q", None, None, None)]
+    contacts = [("1", "q", D0, "Ambulant", "C"), ("2", "p", D0, "Ambulant", "C"), ("3", None, D0, "Ambulant", "C")]
+    subjects = [("p", "K", 60, D0, "C", 0), (None, "K", 60, D0, "C", 0)]
+    for name, made_up, schema in (
+        ("lab_results", labs, LABS_SCHEMA), ("patient_contacts", contacts, CONTACTS_SCHEMA), ("cancer_registry", subjects, SUBJECTS_SCHEMA),
+    ):
+        spark.createDataFrame(made_up, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(cohort, "partitions_for", lambda *_: 20)
+    found = cohort.orphan_rows(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() >= 20  # not the session's 8 for each table
+    assert {tuple(r) for r in found.collect()} == {
+        ("patient_contacts", "q", 1), ("patient_contacts", None, 1), ("lab_results", "q", 2), ("lab_results", None, 3),
+    }
