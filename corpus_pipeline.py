@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import decontamination, exact_dedup, near_duplicates, packing, quality, token_counts
-from cohortlab.llm.tables import read, stored
+from cohortlab.llm.tables import marked, read, stored
 from cohortlab.session import fresh_path
 
 
@@ -40,8 +40,10 @@ def distinct_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def distinct_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates; rows without an id stay."""
-    gone = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    gone = stored(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-copies")
+    found = marked(_numbered(docs), gone, "doc_id")
+    kept = found.where("not marked").unionByName(found.where("marked").join(gone, "doc_id", "left_anti"))
+    return kept.drop("marked").toDF(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

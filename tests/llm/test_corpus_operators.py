@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cohortlab.llm import decontamination, exact_dedup, licenses, near_duplicates, packing, passage_dedup, quality
 from cohortlab.llm import repeats, suffix_dedup, token_counts, url_filter
+from cohortlab.llm.tables import marked
 
 ODD = [(None, None), (None, "a b"), (1, None), (2, ""), (3, " \n "), (4, "x" * 200), (4, "x" * 200), (5, "é" * 30), (6, "a " * 100)]
 SCHEMA = "doc_id long, text string"
@@ -170,6 +171,25 @@ def test_near_duplicates_in_a_cluster_of_many_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == groups
 
 
+def test_only_rows_of_listed_ids_are_marked(spark):
+    ids = spark.range(0, 20_000, 5).select(F.col("id").cast("int"))
+    rows = spark.range(20_000).union(spark.sql("SELECT CAST(NULL AS bigint)"))
+    found = {r["id"] for r in marked(rows, ids).where("marked").collect()}
+    assert set(range(0, 20_000, 5)) <= found
+    assert len(found) < 4_100
+    assert marked(rows, ids).count() == 20_001
+
+
+def test_distinct_content_drops_near_copies_with_an_id_only(spark, tmp_path):
+    words = [f"w{k}" for k in range(4000)]  # made up for the test
+    texts = [(k, " ".join(words[k * 40 : k * 40 + 40])) for k in range(90)]
+    texts += [(100, texts[0][1] + " end"), (None, texts[1][1])]
+    docs = spark.createDataFrame([(t, k) for k, t in texts], "text string, doc_id long")
+    kept = corpus_pipeline.distinct_content(spark, docs, str(tmp_path))
+    assert kept.columns == ["text", "doc_id"]
+    assert {r["doc_id"] for r in kept.collect()} == {*range(90), None}
+
+
 def test_benchmark_passages(spark, rows, docs):
     items = [(1, rows[20][1][:90]), (2, "Zz, Q"), (3, None), (3, rows[30][1][10:80]), (4, "nowhere at all")]
     windows = defaultdict(set)
