@@ -3,11 +3,14 @@
 import os
 import random
 import re
+import tracemalloc
 import uuid
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -390,3 +393,18 @@ def test_labels_of_urls_held_out(spark, sf001):
     right = sum(found[u] == known[u] for u in hidden) / len(hidden)
     allowed = sum(known[u] == "allow" for u in hidden) / len(hidden)
     assert right > max(allowed, 1 - allowed) + 0.1
+
+
+def test_searching_texts_for_passages_takes_a_small_multiple_of_their_memory():
+    made_up = " ".join(f"word{k % 5000}" for k in range(1500))
+    items = pa.table({"item_id": ["a"], "text": [made_up[:2000]]})
+    block = SimpleNamespace(value=decontamination.benchmark_block(items, 10))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(400)), "text": [made_up] * 400})
+    tracemalloc.start()
+    try:
+        found = list(decontamination._checked([block], 1, [True, False])([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert all(min(part["n_hit"].to_pylist()) > 200 for part in found)
+    assert peak < 15 * (4 << 20)
