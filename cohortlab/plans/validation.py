@@ -82,10 +82,10 @@ INGEST_TABLES = ("cancer_registry", "patient_contacts", "lab_results")
 def ingest_validated(spark: SparkSession, folder: str, out: str, require: bool = False) -> DataFrame:
     """Read the declared columns of the raw tables and split them into clean and quarantined rows.
 
-    Each table is written once to ``out/<table>``, partitioned by ``status``: ``clean``
+    Each table is written to ``out/<table>``, partitioned by ``status``: ``clean``
     rows as delivered, ``quarantine`` rows with ``broken_rules``, the names of the rules
-    they break. Violations per table and rule are then counted from the quarantine
-    partition alone. With ``require`` the job fails when any count is non-zero.
+    they break. Each partition is written by itself, so no task sorts its rows by status.
+    Violations per table and rule are then counted from the quarantine partition alone. With ``require`` the job fails when any count is non-zero.
     """
     results = []
     for name in INGEST_TABLES:
@@ -93,12 +93,10 @@ def ingest_validated(spark: SparkSession, folder: str, out: str, require: bool =
             schema_bad = rules.schema_violation(read_table(spark, folder, name, declared=False).schema)
         df = read_delivered(spark, folder, name)
         table_rules = rules.RULES[name]()
-        marked = df.withColumn("broken_rules", rules.broken_rules(table_rules)).withColumn(
-            "status", F.when(F.size("broken_rules") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-        )
-        path = f"{out}/{name}"
-        write_table(marked, path, partition_by=["status"])
-        quarantined = spark.read.parquet(path).where(F.col("status") == "quarantine")
+        marked = df.withColumn("broken_rules", rules.broken_rules(table_rules))
+        write_table(marked.where(F.size("broken_rules") == 0), f"{out}/{name}/status=clean")
+        write_table(marked.where(F.size("broken_rules") > 0), f"{out}/{name}/status=quarantine")
+        quarantined = spark.read.parquet(f"{out}/{name}/status=quarantine")
         counts = quarantined.agg(
             *[F.count_if(F.array_contains("broken_rules", r.name)).alias(f"_{i}") for i, r in enumerate(table_rules)]
         )

@@ -68,3 +68,13 @@ def test_ingest_quarantine_partitions_input(spark, odd, tmp_path):
     assert written.where(F.col("status") == "clean").where(F.size("broken_rules") > 0).count() == 0
     with pytest.raises(ValueError):
         validation.ingest_validated(spark, odd, str(tmp_path / "again"), require=True)
+
+
+def test_ingest_does_not_sort_rows_by_status(spark, odd, tmp_path, monkeypatch):
+    written, write = [], validation.write_table
+    monkeypatch.setattr(validation, "write_table", lambda df, path, **more: written.append((path, more)) or write(df, path, **more))
+    validation.ingest_validated(spark, odd, str(tmp_path))
+    assert len(written) == 6 and not any(more for _, more in written)
+    raw = spark.read.parquet(f"{odd}/patient_contacts.parquet").count()
+    parts = [spark.read.parquet(f"{tmp_path}/patient_contacts/status={status}").count() for status in ("clean", "quarantine")]
+    assert sum(parts) == raw
