@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.expressions import clean_double, elapsed_days
 from cohortlab.operators.aggregates import SLOPE_PARTS, guarded_slope, slope_parts
-from cohortlab.operators.joins import dealt, hot_keys, join_to_subjects, shuffle_partitions
+from cohortlab.operators.joins import dealt, hot_keys, join_distinct, join_to_subjects, shuffle_partitions
 
 ALC_CODE = "NPU02636"
 KEY = "patient_id"
@@ -69,38 +69,46 @@ def align_to_index(
     subject_cols: Sequence[str] = ("diagnosedato", "progression_speed_latent"),
     lab_cols: Sequence[str] = ("patient_id", "proevedato", "resultat"),
     parts: int | None = None,
+    shuffled_once: bool = False,
 ) -> DataFrame:
     """Lab results of registered subjects with ``days`` since each subject's index date.
 
     ``code`` keeps one analyte (exact match; ``None`` keeps all). ``subjects`` must hold
-    distinct registry rows. ``distinct_rows`` collapses identical lab rows first.
+    distinct registry rows. ``distinct_rows`` collapses identical lab rows first, with
+    ``shuffled_once`` in the ``parts`` partitions of the join.
     ``resultat`` comes out with NaN as NULL; negative days are kept.
     """
     rows = labs
     if code is not None:
         rows = rows.where(F.col("analyse_kode") == F.lit(code))
-    # Hot subjects are found on the delivered rows: counting them needs only the key
-    # column, and repeats can only make a subject look larger.
-    hot = hot_keys(rows.select(KEY), KEY)
-    if distinct_rows:
-        rows = distinct_labs(rows, parts)
-    rows = rows.select(*lab_cols)
     wanted = dict.fromkeys(["diagnosedato", *subject_cols])
     subj = subjects.select(KEY, *[c for c in wanted if c != KEY])
-    joined = join_to_subjects(rows, subj, KEY, "inner", hot=hot)
+    if distinct_rows and shuffled_once:
+        joined = join_distinct(rows.select(*LAB_COLUMNS), subj, lab_cols, parts or 1)
+    else:
+        # Hot subjects are found on the delivered rows: counting them needs only the key
+        # column, and repeats can only make a subject look larger.
+        hot = hot_keys(rows.select(KEY), KEY)
+        if distinct_rows:
+            rows = distinct_labs(rows, parts)
+        joined = join_to_subjects(rows.select(*lab_cols), subj, KEY, "inner", hot=hot)
     out = joined.withColumn("days", elapsed_days("proevedato", "diagnosedato"))
     if "resultat" in lab_cols:
         out = out.withColumn("resultat", clean_double("resultat"))
     return out
 
 
-def contact_days(contacts: DataFrame, subjects: DataFrame, distinct_rows: bool = False) -> DataFrame:
-    """Contacts of registered subjects with whole ``days`` from the index date to ``dato_ind``."""
-    rows = contacts.select(*CONTACT_COLUMNS)
-    hot = hot_keys(rows.select(KEY), KEY)
-    if distinct_rows:
-        rows = rows.distinct()
-    joined = join_to_subjects(rows, subjects.select(KEY, "diagnosedato"), KEY, "inner", hot=hot)
+def contact_days(contacts: DataFrame, subjects: DataFrame, distinct_rows: bool = False, parts: int | None = None) -> DataFrame:
+    """Contacts of registered subjects with whole ``days`` from the index date to ``dato_ind``.
+
+    ``distinct_rows`` collapses identical contacts first, with ``parts`` in the partitions of the join.
+    """
+    rows, subj = contacts.select(*CONTACT_COLUMNS), subjects.select(KEY, "diagnosedato")
+    if distinct_rows and parts:
+        joined = join_distinct(rows, subj, CONTACT_COLUMNS, parts)
+    else:
+        hot = hot_keys(rows.select(KEY), KEY)
+        joined = join_to_subjects(rows.distinct() if distinct_rows else rows, subj, KEY, "inner", hot=hot)
     return joined.withColumn("days", elapsed_days("dato_ind", "diagnosedato"))
 
 

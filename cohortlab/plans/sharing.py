@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.expressions import clean_double
 from cohortlab.operators import cohort as ops
 from cohortlab.plans.common import published
-from cohortlab.sources.tables import read_cohort
+from cohortlab.sources.tables import partitions_for, read_cohort
 
 CONTACT_TYPES = ["Ambulant", "Indlagt"]
 #: Patient ids, contact ids and dates, wherever they stand in a text.
@@ -39,12 +39,15 @@ def study_extract(spark: SparkSession, folder: str, salt: str = "study") -> Data
     subjects, contacts, labs = read_cohort(spark, folder)
     subj = ops.distinct_subjects(subjects).where(F.col("diagnosedato").isNotNull())
     person = pseudonym(salt).alias("person")
-    visits = ops.contact_days(contacts, subj, distinct_rows=True).select(
+    parts = partitions_for(spark, folder, "lab_results")
+    visits = ops.contact_days(contacts, subj, distinct_rows=True, parts=parts).select(
         person, F.lit("contact").alias("source"), "days",
         F.when(F.col("kontakttype").isin(CONTACT_TYPES), F.col("kontakttype")).alias("code"), F.lit(None).cast("double").alias("value"),
     )
     columns = ("patient_id", "proevedato", "analyse_kode", "resultat")
-    results = ops.align_to_index(labs, subj, None, distinct_rows=True, subject_cols=("diagnosedato",), lab_cols=columns).select(
+    results = ops.align_to_index(
+        labs, subj, None, distinct_rows=True, subject_cols=("diagnosedato",), lab_cols=columns, parts=parts, shuffled_once=True
+    ).select(
         person, F.lit("lab").alias("source"), "days", F.col("analyse_kode").alias("code"), clean_double("resultat").alias("value")
     )
     require_deidentified(labs.select(F.col("analyse_kode").alias("code")))
