@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions import expressions as ex
 from cohortlab.operators import validation as rules
+from cohortlab.operators.joins import join_distinct
 from cohortlab.operators.ranking import bucketed_rank
 from cohortlab.operators.splits import RANK_BUCKETS
 
@@ -24,9 +25,20 @@ RESULT_NOISE = 0.05
 NO_RESULT = 99999.0
 
 
+def valid(df: DataFrame, table: str) -> DataFrame:
+    """The rows of ``df`` that keep every rule of ``table``."""
+    return df.where(F.size(rules.broken_rules(rules.RULES[table]())) == 0)
+
+
 def clean(df: DataFrame, table: str) -> DataFrame:
     """The distinct rows of ``df`` that keep every rule of ``table``."""
-    return df.where(F.size(rules.broken_rules(rules.RULES[table]())) == 0).distinct()
+    return valid(df, table).distinct()
+
+
+def with_donors(rows: DataFrame, subjects: DataFrame, parts: int) -> DataFrame:
+    """The distinct ``rows`` of donors with the columns of each of their synthetic ``subjects``."""
+    rows = rows.withColumnRenamed("patient_id", "donor")
+    return join_distinct(rows, subjects, rows.columns, parts, "donor")
 
 
 def draw_subjects(registry: DataFrame, seed: int, n: int | None = None) -> DataFrame:
@@ -60,10 +72,13 @@ def draw_subjects(registry: DataFrame, seed: int, n: int | None = None) -> DataF
     )
 
 
-def draw_contacts(contacts: DataFrame, subjects: DataFrame) -> DataFrame:
-    """The donors' valid contacts as contacts of their synthetic subjects; notes become the diagnosis."""
+def draw_contacts(contacts: DataFrame, subjects: DataFrame, parts: int = 1) -> DataFrame:
+    """The donors' valid contacts as contacts of their synthetic subjects; notes become the diagnosis.
+
+    The work is dealt into at least ``parts`` partitions.
+    """
     own = subjects.select("patient_id", "donor", "shift", "icd10_primaer")
-    joined = clean(contacts, "patient_contacts").withColumnRenamed("patient_id", "donor").join(own, "donor")
+    joined = with_donors(valid(contacts, "patient_contacts"), own, parts)
     return (
         joined.withColumn("dato_ind", ex.add_days("dato_ind", F.col("shift")))
         .withColumn("p_diagnose", F.col("icd10_primaer"))
@@ -71,10 +86,13 @@ def draw_contacts(contacts: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
-def draw_results(labs: DataFrame, subjects: DataFrame, seed: int) -> DataFrame:
-    """The donors' valid results, moved in time and with relative noise, never below zero."""
-    joined = clean(labs.where(F.col("resultat") != NO_RESULT), "lab_results").withColumnRenamed("patient_id", "donor")
-    joined = joined.join(subjects.select("patient_id", "donor", "shift"), "donor")
+def draw_results(labs: DataFrame, subjects: DataFrame, seed: int, parts: int = 1) -> DataFrame:
+    """The donors' valid results, moved in time and with relative noise, never below zero.
+
+    The work is dealt into at least ``parts`` partitions.
+    """
+    rows = valid(labs.where(F.col("resultat") != NO_RESULT), "lab_results")
+    joined = with_donors(rows, subjects.select("patient_id", "donor", "shift"), parts)
     draw = lambda name: ex.keyed_uniform(seed, name, "patient_id", "proevedato", "analyse_kode")
     noisy = F.col("resultat") * ex.draw_normal(draw("size"), draw("angle"), 1.0, RESULT_NOISE)
     return (

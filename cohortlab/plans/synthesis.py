@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import synthesis as gen
 from cohortlab.operators import validation as rules
 from cohortlab.session import fresh_path
-from cohortlab.sources.tables import read_cohort, table_path, write_table
+from cohortlab.sources.tables import partitions_for, read_cohort, table_path, write_table
 
 
 def synthesize_cohort(spark: SparkSession, folder: str, out: str, n: int | None = None, seed: int | None = None) -> DataFrame:
@@ -28,8 +28,9 @@ def synthesize_cohort(spark: SparkSession, folder: str, out: str, n: int | None
     write_table(gen.draw_subjects(registry, seed, n), donors)
     subjects = spark.read.parquet(donors)
     write_table(subjects.drop("donor", "shift"), table_path(out, "cancer_registry"))
-    write_table(gen.draw_contacts(contacts, subjects), table_path(out, "patient_contacts"))
-    write_table(gen.draw_results(labs, subjects, seed), table_path(out, "lab_results"))
+    parts = partitions_for(spark, folder, "lab_results")
+    write_table(gen.draw_contacts(contacts, subjects, parts), table_path(out, "patient_contacts"))
+    write_table(gen.draw_results(labs, subjects, seed, parts), table_path(out, "lab_results"))
     parts = []
     for name in rules.RULES:
         df = spark.read.parquet(table_path(out, name))

@@ -39,3 +39,12 @@ def test_a_cohort_of_a_chosen_size(spark, sf001, tmp_path):
     registry = spark.read.parquet(f"{sf001}/cancer_registry.parquet")
     followed = gen.draw_subjects(registry, 3, wanted).select("donor").distinct().count()
     assert 0.75 * donors < followed < donors  # drawn with replacement
+
+
+def test_drawing_takes_as_many_partitions_as_asked_for(spark, sf001, capsys):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    subjects = gen.draw_subjects(read("cancer_registry"), 1)
+    for drawn in (gen.draw_contacts(read("patient_contacts"), subjects, 31), gen.draw_results(read("lab_results"), subjects, 1, 31)):
+        capsys.readouterr()
+        drawn.explain()
+        assert ", 31), REPARTITION_BY_NUM" in capsys.readouterr().out
